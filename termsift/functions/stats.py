@@ -9,7 +9,10 @@ SCORE_DECIMALS = 9
 
 
 def _lit(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    """A column name, a Column, or a Python constant as a Column."""
+    if isinstance(x, Column):
+        return x
+    return F.col(x) if isinstance(x, str) else F.lit(x)
 
 
 def _plogp(part: Column, total: Column) -> Column:
@@ -40,4 +43,5 @@ def information_gain(a, b, c, d, n_pos, n_neg, n_docs) -> Column:
 
 def rounded(score, decimals: int = SCORE_DECIMALS) -> Column:
     """Round half-up to ``decimals`` places and turn -0.0 into 0.0."""
-    return F.round(_lit(score), decimals) + F.lit(0.0)
+    c = F.col(score) if isinstance(score, str) else score
+    return F.round(c, decimals) + F.lit(0.0)

@@ -1,0 +1,27 @@
+"""Each job with a reference SQL statement returns the same rows as DuckDB."""
+
+import pytest
+
+from termsift import jobs
+from termsift.plans import reference_sql, reference_sql_names
+
+from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
+
+NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf001, name):
+    got = rows_of_spark(getattr(jobs, name)(spark, sf001))
+    want = rows_of_sql(duck(sf001), reference_sql(name))
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["default_feature_selection", "dump_line_rejects",
+                                  "json_line_rejects", "corpus_line_rejects"])
+def test_odd_tables(spark, odd, name):
+    if name not in NAMES:
+        pytest.skip("no reference SQL")
+    got = rows_of_spark(getattr(jobs, name)(spark, odd))
+    want = rows_of_sql(duck(odd), reference_sql(name))
+    assert_same_rows(got, want)
