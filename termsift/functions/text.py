@@ -122,3 +122,17 @@ def label_of_line(line) -> Column:
 def text_of_line(line) -> Column:
     """The second tab-separated field, or null when the line has no tab."""
     return F.get(F.split(_col(line), "\t", -1), 1)
+
+
+def explode_values(df, array_col, out: str, *keep):
+    """One row per non-null element of ``array_col`` (empty arrays give none).
+
+    Uses an outer explode plus a null filter: a plain explode makes the
+    optimizer add ``size(array) > 0`` below earlier projections, which would
+    evaluate an expensive array expression twice (and inside lambdas that read
+    it, once per element).
+    """
+    src = F.col(array_col) if isinstance(array_col, str) else array_col
+    exploded = df.select(*keep, F.explode_outer(src).alias(out))
+    return exploded.where(F.col(out).isNotNull())
+

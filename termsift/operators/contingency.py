@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsift.functions import text as T
 from termsift.functions.stats import information_gain as ig_expr
 from termsift.session import collect_bounded, is_bounded
 
@@ -102,7 +103,7 @@ def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substr
         listed = _substring_lists(F.col(terms), lengths, bool(stats["spaces"]))
     else:
         raise ValueError(f"unknown match rule {match!r}; use 'substring' or 'exact'")
-    found = docs.select(F.col(label).alias("_label"), F.explode(listed).alias("term"))
+    found = T.explode_values(docs.withColumn("_label", F.col(label)), listed, "term", "_label")
     hits = found.join(cands, "term")
     return hits.groupBy("term").agg(
         F.count_if(F.col("_label") == POSITIVE).cast("bigint").alias("a"),
@@ -134,7 +135,8 @@ def with_information_gain(cells: DataFrame, totals: ClassTotals, out: str = "sco
 def exact_contingency_all_terms(docs: DataFrame, totals: ClassTotals, label: str = "label",
                                 terms: str = "terms") -> DataFrame:
     """(term, a, b, c, d) of every distinct term with whole-term presence."""
-    found = docs.select(F.col(label).alias("_label"), F.explode(F.array_distinct(terms)).alias("term"))
+    found = T.explode_values(docs.withColumn("_label", F.col(label)), F.array_distinct(terms),
+                             "term", "_label")
     counts = found.groupBy("term").agg(
         F.count_if(F.col("_label") == POSITIVE).cast("bigint").alias("a"),
         F.count_if(F.col("_label") != POSITIVE).cast("bigint").alias("b"))

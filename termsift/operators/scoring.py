@@ -14,37 +14,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsift.functions import text as T
+
 # Term tables up to this many rows are broadcast in joins; larger ones shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
 
 
-def term_frequencies(terms) -> Column:
-    """array<struct<term, tf>> of a term array: each distinct term once, by term."""
-    s = F.array_sort(F.col(terms) if isinstance(terms, str) else terms)
-    m = F.size(s)
-    starts = F.filter(F.sequence(F.lit(0), m - 1),
-                      lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
-    n_starts = F.size(starts)
+def with_term_frequencies(docs: DataFrame, terms: str = "terms", out: str = "_tt") -> DataFrame:
+    """Add ``out`` = array<struct<term, tf>>: each distinct term once, sorted by term.
+
+    The sorted array and the run starts are separate columns so that the
+    lambdas below only read column values (each read is O(1)); the whole
+    computation is O(m log m) per document.
+    """
+    m = F.size("_sorted")
+    with_sorted = docs.withColumn("_sorted", F.array_sort(terms))
+    with_starts = with_sorted.withColumn("_starts", F.filter(
+        F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
+        lambda i: (i < m) & ((i == 0) | (F.get(F.col("_sorted"), i) != F.get(F.col("_sorted"), i - 1)))))
+    n_starts = F.size("_starts")
     runs = F.transform(
-        starts,
+        F.col("_starts"),
         lambda st, j: F.struct(
-            F.get(s, st).alias("term"),
-            (F.when(j + 1 < n_starts, F.get(starts, j + 1)).otherwise(m) - st)
-            .cast("bigint").alias("tf")))
-    return F.when(m > 0, runs).otherwise(F.array().cast("array<struct<term:string,tf:bigint>>"))
+            F.get(F.col("_sorted"), st).alias("term"),
+            (F.coalesce(F.get(F.col("_starts"), j + 1), m) - st).cast("bigint").alias("tf")))
+    return with_starts.withColumn(out, runs).drop("_sorted", "_starts")
 
 
 def doc_term_tf(docs: DataFrame, keys: list[str] | tuple[str, ...] = ("doc_id",),
                 terms: str = "terms", extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct (document, term): keys, term, tf (no shuffle)."""
-    exploded = docs.select(*keys, *extra, F.explode(term_frequencies(terms)).alias("_tt"))
+    exploded = T.explode_values(with_term_frequencies(docs.select(*keys, *extra, terms), terms),
+                                "_tt", "_tt", *keys, *extra)
     return exploded.select(*keys, *extra, F.col("_tt.term").alias("term"),
                            F.col("_tt.tf").alias("tf"))
 
 
 def term_stats(docs: DataFrame, terms: str = "terms") -> DataFrame:
     """Per term: cf, df, sum of tf squared, largest and smallest tf."""
-    tt = docs.select(F.explode(term_frequencies(terms)).alias("_tt")).select("_tt.term", "_tt.tf")
+    tt = T.explode_values(with_term_frequencies(docs.select(terms), terms), "_tt", "_tt") \
+        .select("_tt.term", "_tt.tf")
     return tt.groupBy("term").agg(
         F.sum("tf").alias("cf"),
         F.count(F.lit(1)).alias("df"),
@@ -61,7 +70,7 @@ def term_counts(docs: DataFrame, terms: str = "terms") -> DataFrame:
 
 def cf_counts(docs: DataFrame, terms: str = "terms") -> DataFrame:
     """(term, cf): corpus-wide occurrences, the cheapest first-stage statistic."""
-    return (docs.select(F.explode(terms).alias("term"))
+    return (T.explode_values(docs, terms, "term")
             .groupBy("term").agg(F.count(F.lit(1)).alias("cf")))
 
 

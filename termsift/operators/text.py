@@ -140,35 +140,39 @@ def encode_terms(docs: DataFrame, terms_col: str = "terms", out: str = "document
     return docs.withColumn(out, T.encode(terms_col))
 
 
-def merged_compounds(tokens, words: list[str], n: int = 2) -> Column:
-    """Compounds found in n-wide windows, then the tokens they did not consume.
-
-    Each matching window (overlaps included) emits its concatenation and
-    consumes the first remaining occurrence, by value, of each of its parts.
-    After all matches an occurrence survives exactly when its rank among equal
-    tokens exceeds the number of times that value was consumed, which is what
-    this expression tests.
+def merge_compounds(docs: DataFrame, words: list[str], n: int = 2, terms_col: str = "terms",
+                    out: str = "terms") -> DataFrame:
+    """Replace dictionary compounds found among adjacent tokens.
+
+    Each n-wide window of the original tokens (a shorter non-empty list is one
+    window) whose concatenation is in the dictionary emits that compound,
+    overlaps included, and consumes the first remaining occurrence, by value,
+    of each of its parts.  After all matches an occurrence survives exactly
+    when its rank among equal tokens exceeds the number of times its value was
+    consumed, which is what the last step tests.  Result: compounds in window
+    order, then the surviving tokens in their original order.
+
+    Intermediate arrays are separate columns so that lambdas read them in O(1).
     """
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
     if not words:
-        return t
+        return docs.withColumn(out, F.col(terms_col))
     dictionary = F.array(*[F.lit(w) for w in words])
+    t = F.col("_toks")
     m = F.size(t)
-    windows = (F.when(m >= n, F.transform(F.sequence(F.lit(1), m - n + 1), lambda i: F.slice(t, i, n)))
+    staged = docs.withColumn("_toks", F.col(terms_col))
+    windows = (F.when(m >= n, F.transform(F.sequence(F.lit(1), F.greatest(m - n + 1, F.lit(1))),
+                                          lambda i: F.slice(t, i, n)))
                .when(m > 0, F.array(t))
                .otherwise(F.array().cast("array<array<string>>")))
-    matched = F.filter(windows, lambda w: F.array_contains(dictionary, F.array_join(w, "")))
-    compounds = F.transform(matched, lambda w: F.array_join(w, ""))
-    parts = F.flatten(matched)
+    staged = staged.withColumn(
+        "_matched", F.filter(windows, lambda w: F.array_contains(dictionary, F.array_join(w, ""))))
+    staged = staged.withColumn("_parts", F.flatten("_matched"))
+    parts = F.col("_parts")
     survivors = F.filter(
         t,
         lambda x, i: ~F.array_contains(parts, x)
         | (F.size(F.filter(F.slice(t, 1, i + 1), lambda y: y == x))
            > F.size(F.filter(parts, lambda p: p == x))))
-    return F.when(F.size(matched) == 0, t).otherwise(F.concat(compounds, survivors))
-
-
-def merge_compounds(docs: DataFrame, words: list[str], n: int = 2, terms_col: str = "terms",
-                    out: str = "terms") -> DataFrame:
-    """Replace dictionary compounds found among adjacent tokens (see :func:`merged_compounds`)."""
-    return docs.withColumn(out, merged_compounds(terms_col, words, n))
+    merged = F.when(F.size("_matched") == 0, t).otherwise(
+        F.concat(F.transform("_matched", lambda w: F.array_join(w, "")), survivors))
+    return staged.withColumn(out, merged).drop("_toks", "_matched", "_parts")
