@@ -19,12 +19,14 @@ from termsift.operators import ranking as R
 from termsift.operators import scoring as S
 from termsift.operators import text as ops
 from termsift.plans import selection as SEL
-from termsift.plans.terms import TRAIN_FILE, TextRules, extract_terms as _extract_terms
+from termsift.plans.terms import HELDOUT_FILE, TRAIN_FILE, TextRules
+from termsift.plans.terms import extract_terms as _extract_terms
 from termsift.plans.terms import extract_unigrams as _extract_unigrams
 from termsift.plans.terms import noun_terms
 from termsift.sources import corpus as corpus_src
 from termsift.sources import lists as L
 from termsift.sources import posts as P
+from termsift.session import scratch_path
 from termsift.tables import table
 
 DEFAULT_DOMAIN = 3
@@ -206,3 +208,139 @@ def default_feature_selection(spark: SparkSession, d: str) -> DataFrame:
 def select_features_tfidf(spark: SparkSession, d: str) -> DataFrame:
     sel = SEL.select_features(training_docs(spark, d), SEL.DEFAULT_K1, SEL.DEFAULT_K2, "tfidf")
     return sel.stage2.select("rank", "term", "score", "stage1_rank")
+
+
+# ---------------------------------------------------------------- matrices
+
+def _vocab_file_terms(spark: SparkSession, d: str, file_name: str) -> list[str]:
+    from termsift.operators.matrix import vocabulary_terms
+    return vocabulary_terms(L.read_vocabulary(table(spark, d, "vocab_lines"), file_name))
+
+
+def training_matrix(spark: SparkSession, d: str, method: str = "tf") -> DataFrame:
+    """Fit both vocabularies on train.txt, save them and the binary matrix CSV."""
+    from termsift.plans.training import training_matrix as fit
+    out = scratch_path(spark, f"training_matrix_{method}")
+    return fit(training_docs(spark, d), method=method, out_dir=out).matrix
+
+
+def training_matrix_tfidf(spark: SparkSession, d: str) -> DataFrame:
+    return training_matrix(spark, d, method="tfidf")
+
+
+def weighted_training_matrix(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.training import weighted_training_matrix as fit
+    out = scratch_path(spark, "weighted_training_matrix")
+    return fit(training_docs(spark, d), out_dir=out).matrix
+
+
+def heldout_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Binary matrix of heldout.txt over the saved 200-term vocabulary."""
+    from termsift.plans.training import apply_vocabulary
+    vocab = _vocab_file_terms(spark, d, "vocab_ig_200.txt")
+    docs = training_docs(spark, d, HELDOUT_FILE)
+    return apply_vocabulary(docs, vocab, out_dir=scratch_path(spark, "heldout_matrix"))
+
+
+def binary_matrix_sparse(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.operators.matrix import binary_matrix_long
+    vocab = L.read_vocabulary(table(spark, d, "vocab_lines"), "vocab_tf_1000.txt")
+    return binary_matrix_long(training_docs(spark, d), vocab)
+
+
+def weighted_matrix(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.training import weighted_matrix_for_vocabulary
+    vocab = _vocab_file_terms(spark, d, "vocab_ig_200.txt")
+    return weighted_matrix_for_vocabulary(training_docs(spark, d), vocab)
+
+
+def term_combinations(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.operators.matrix import vocabulary_terms
+    from termsift.plans.training import term_combinations as pairs
+    docs = training_docs(spark, d)
+    sel = SEL.select_features(docs, SEL.DEFAULT_K1, SEL.DEFAULT_K2, "tf")
+    return pairs(docs, vocabulary_terms(sel.stage2))
+
+
+def read_term_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Write the training term lines, then read them back as documents."""
+    from termsift.sources.sinks import write_term_lines
+    path = scratch_path(spark, "term_lines")
+    write_term_lines(training_docs(spark, d), path)
+    return L.read_term_lines(spark, path)
+
+
+def feature_selection_stability(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.training import feature_selection_stability as stability
+    return stability(training_docs(spark, d))
+
+
+def vocabulary_drift(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.training import vocabulary_drift as drift
+    old = L.read_vocabulary(table(spark, d, "vocab_lines"), "vocab_ig_200.txt")
+    return drift(old, default_feature_selection(spark, d))
+
+
+# -------------------------------------------------------------- classifier
+
+def _naive_bayes(spark: SparkSession, d: str):
+    from termsift.operators.classify import train_naive_bayes as train
+    from termsift.operators.matrix import vocabulary_terms
+    docs = training_docs(spark, d)
+    sel = SEL.select_features(docs, SEL.DEFAULT_K1, SEL.DEFAULT_K2, "tf")
+    return train(docs, vocabulary_terms(sel.stage2))
+
+
+def train_naive_bayes(spark: SparkSession, d: str) -> DataFrame:
+    """Bernoulli naive Bayes over the binary training matrix, saved as Parquet."""
+    model = _naive_bayes(spark, d).to_frame(spark)
+    model.write.mode("overwrite").parquet(scratch_path(spark, "naive_bayes_model"))
+    return model
+
+
+def classify_heldout(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.operators.classify import classify
+    model = _naive_bayes(spark, d)
+    docs = training_docs(spark, d, HELDOUT_FILE)
+    return classify(docs, model).select("doc_id", "label", "score", "predicted")
+
+
+def evaluate_classifier(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.operators.classify import evaluate
+    return evaluate(classify_heldout(spark, d))
+
+
+# ------------------------------------------------------------------ topics
+
+def _marked_docs(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.terms import terms_of_texts
+    marked = (table(spark, d, "marked_posts").where(F.col("domain").isin(1, 2, 3))
+              .select("tweetid", F.col("domain").cast("int").alias("domain"), "text"))
+    docs = terms_of_texts(marked, rules_of(spark, d), key=None)
+    return docs.select("tweetid", "domain", "terms").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def domain_top_terms(spark: SparkSession, d: str, k: int = 50) -> DataFrame:
+    """The k most frequent terms of each topic (ties by term)."""
+    from termsift.plans.training import top_k_per_group
+    docs = _marked_docs(spark, d)
+    counts = (T.explode_values(docs, "terms", "term", "domain")
+              .groupBy("domain", "term").agg(F.count(F.lit(1)).alias("cf")))
+    top = top_k_per_group(counts, ["domain"], [F.col("cf").desc(), F.col("term").asc()], k)
+    return top.select("domain", "rank", "term", "cf")
+
+
+def domain_feature_selection(spark: SparkSession, d: str, k: int = 50) -> DataFrame:
+    """Per topic, the k terms that best separate its posts from the other topics."""
+    docs = _marked_docs(spark, d)
+    parts = []
+    for g in (1, 2, 3):
+        labelled = docs.select(F.lit(None).cast("bigint").alias("doc_id"),
+                               F.when(F.col("domain") == g, "p").otherwise("n").alias("label"),
+                               "terms")
+        sel = SEL.select_features(labelled, SEL.DEFAULT_K1, k, "tf")
+        parts.append(sel.stage2.select(F.lit(g).cast("int").alias("domain"), "rank", "term", "score"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
