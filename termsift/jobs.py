@@ -344,3 +344,132 @@ def domain_feature_selection(spark: SparkSession, d: str, k: int = 50) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ ingest
+
+def _posts_columns(df: DataFrame) -> DataFrame:
+    return df.select("tweetid", "createdAt", "text", "document", "latitude", "longitude")
+
+
+def ingest_tsv_dumps(spark: SparkSession, d: str) -> DataFrame:
+    """Load pre* dump files into a posts table (by date) with rejects; return the posts."""
+    from termsift.plans import ingest as IN
+    lines = table(spark, d, "dump_lines")
+    target = scratch_path(spark, "posts_tsv")
+    IN.save_posts(_posts_columns(IN.dump_posts(lines, rules_of(spark, d))),
+                  P.dump_line_rejects(lines), target)
+    return _posts_columns(IN.read_posts(spark, target))
+
+
+def ingest_json_tweets(spark: SparkSession, d: str) -> DataFrame:
+    """Load crawler JSON lines into a posts table (by date) with rejects; return the posts."""
+    from termsift.plans import ingest as IN
+    lines = table(spark, d, "tweet_json_lines")
+    target = scratch_path(spark, "posts_json")
+    IN.save_posts(_posts_columns(IN.json_posts(lines, rules_of(spark, d))),
+                  P.json_line_rejects(lines), target)
+    return _posts_columns(IN.read_posts(spark, target))
+
+
+def index_domain_terms(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN) -> DataFrame:
+    """Append the encoded term list of every post of one topic to a stored term table."""
+    from termsift.plans import ingest as IN
+    rows = IN.domain_term_rows(table(spark, d, "marked_posts"), rules_of(spark, d), domain)
+    target = scratch_path(spark, "stored_terms")
+    rows.write.mode("append").parquet(target)
+    return spark.read.parquet(target).select("tweetid", "keyword")
+
+
+def reindex_domain_upsert(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN) -> DataFrame:
+    """Stored term lists where every post of the topic has exactly its current list."""
+    from termsift.plans import ingest as IN
+    fresh = IN.domain_term_rows(table(spark, d, "marked_posts"), rules_of(spark, d), domain) \
+        .groupBy("tweetid").agg(F.min("keyword").alias("keyword"))
+    stored = table(spark, d, "stored_terms").select("tweetid", "keyword")
+    kept = stored.join(fresh.select("tweetid"), "tweetid", "left_anti")
+    merged = kept.unionByName(fresh)
+    target = scratch_path(spark, "stored_terms_reindexed")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _accepted_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted rows of both sources with a source-qualified file name."""
+    from termsift.plans import ingest as IN
+    rules = rules_of(spark, d)
+    dumps = IN.dump_posts(table(spark, d, "dump_lines"), rules)
+    tweets = IN.json_posts(table(spark, d, "tweet_json_lines"), rules)
+    both = dumps.withColumn("file_name", F.concat(F.lit("dump/"), "file_name")).unionByName(
+        tweets.withColumn("file_name", F.concat(F.lit("json/"), "file_name")))
+    return both
+
+
+def merged_posts(spark: SparkSession, d: str) -> DataFrame:
+    """One row per post id from both sources (the result of upserting everything)."""
+    from termsift.plans import ingest as IN
+    return IN.merge_by_post(_accepted_rows(spark, d)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def upsert_posts(spark: SparkSession, d: str) -> DataFrame:
+    """Merge dump rows, then JSON rows, into a posts table keyed by tweetid."""
+    from termsift.plans import ingest as IN
+    rows = _accepted_rows(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
+    target = scratch_path(spark, "posts_merged")
+    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("dump/")), target)
+    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("json/")), target)
+    return IN.upsert_posts(spark, rows, target)
+
+
+def duplicate_post_report(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import duplicate_post_report as report
+    rows = _accepted_rows(spark, d).withColumn("file_name", F.regexp_replace("file_name", "^[a-z]+/", ""))
+    return report(rows)
+
+
+# --------------------------------------------------------------- monitoring
+
+def daily_term_trends(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import daily_term_trends as trends
+    return trends(merged_posts(spark, d))
+
+
+def term_spike_alerts(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import daily_term_trends as trends, term_spike_alerts as spikes
+    posts = merged_posts(spark, d)
+    span = posts.agg(F.min("createdAt").alias("lo"), F.max("createdAt").alias("hi")).first()
+    if span["lo"] is None:
+        return trends(posts).select("day", "term", "n_posts", F.lit(0.0).alias("avg")).limit(0)
+    return spikes(trends(posts), span["lo"], span["hi"])
+
+
+def compound_mentions_daily(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import compound_mentions_daily as mentions
+    words = L.word_list_values(table(spark, d, "word_lists"), L.COMPOUND_LIST)
+    return mentions(merged_posts(spark, d), words)
+
+
+def relevant_posts_daily(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import relevant_posts_daily as daily
+    return daily(merged_posts(spark, d), _naive_bayes(spark, d))
+
+
+def approx_distinct_terms_per_day(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import approx_distinct_terms_per_day as est
+    return est(merged_posts(spark, d))
+
+
+def approx_top_terms(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import top_terms_by_count
+    return top_terms_by_count(merged_posts(spark, d), 100)
+
+
+def approx_df_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import df_quantiles
+    return df_quantiles(S.term_counts(training_docs(spark, d)))
+
+
+def approx_distinct_posters_per_day(spark: SparkSession, d: str) -> DataFrame:
+    from termsift.plans.monitor import distinct_posters_per_day
+    posts = P.accepted_json_posts(table(spark, d, "tweet_json_lines"), with_user=True)
+    return distinct_posters_per_day(posts.where(F.col("user_id").isNotNull()))
