@@ -90,6 +90,11 @@ def read_vocabulary(spark: SparkSession, d: str, file_name: str = "vocab_ig_200.
     return L.read_vocabulary(table(spark, d, "vocab_lines"), file_name)
 
 
+def read_word_list(spark: SparkSession, d: str, list_name: str = L.COMPOUND_LIST) -> DataFrame:
+    """A stop list or compound dictionary: distinct pieces of its first line."""
+    return L.read_word_list(table(spark, d, "word_lists"), list_name)
+
+
 def read_stop_list(spark: SparkSession, d: str) -> DataFrame:
     return L.read_word_list(table(spark, d, "word_lists"), L.STOPWORD_LIST)
 
