@@ -6,9 +6,9 @@ started again with the same checkpoint folder neither loses nor repeats rows.
 
 * :func:`extract_terms_stream` and :func:`heldout_matrix_stream` are
   stateless: each line is handled on its own.
-* :func:`ingest_json_stream` keeps one row per post id.  A per-post state
-  remembers that the post was emitted and expires by event time once no copy
-  can arrive any more (the watermark), so state stays bounded.
+* :func:`ingest_json_stream` keeps one row per post id: each micro-batch
+  keeps its first copy of a post and skips posts already stored, looking only
+  in the date partitions of its posts.
 * :func:`daily_term_counts_stream` counts distinct posts per day and term
   with a watermark, so state for closed days is dropped; each micro-batch
   writes the counts it changed and the last value per key is the result.
@@ -17,12 +17,8 @@ started again with the same checkpoint folder neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from termsift.functions import text as T
 from termsift.functions.dates import DEFAULT_TZ
@@ -33,8 +29,22 @@ from termsift.sources import corpus as corpus_src
 from termsift.sources import posts as P
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
+# Copies of a post arrive up to 10 days after it was posted; keep a margin.
 LATE_POSTS = "12 days"
-LATE_POSTS_MS = 12 * 24 * 3600 * 1000
+CRAWL_HOUR_PATTERN = r"_([0-9]{10})_"
+
+
+def crawl_time(file_name, fallback=None):
+    """Crawl hour encoded in a crawler file name (``tw_<yyyyMMddHH>_...``), else ``fallback``.
+
+    Arrival order follows crawl time, unlike post time: a re-crawled copy of
+    a recent post can sit in an older file.  Watermarks therefore run on crawl
+    time, so one early copy cannot make later posts look late.
+    """
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    hour = F.regexp_extract(c, CRAWL_HOUR_PATTERN, 1)
+    parsed = F.when(hour != "", F.try_to_timestamp(hour, F.lit("yyyyMMddHH")))
+    return F.coalesce(parsed, fallback) if fallback is not None else parsed
 
 
 def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
@@ -76,67 +86,81 @@ def heldout_matrix_stream(spark: SparkSession, landing: str, rules: TextRules, v
     return _run(writer, available_now)
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post the first time any copy of it is seen; then remember it until expiry."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    if state.exists:
-        return
-    rows = pd.concat(frames).sort_values(["file_name", "line_no"])
-    first = rows.iloc[[0]]
-    state.update((int(first["epoch_ms"].iloc[0]),))
-    state.setTimeoutTimestamp(int(first["epoch_ms"].iloc[0]) + LATE_POSTS_MS)
-    yield first[["tweetid", "epoch_ms", "text", "file_name", "line_no"]]
+def _stored_posts(spark: SparkSession, output: str):
+    try:
+        return spark.read.parquet(output)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def ingest_json_stream(spark: SparkSession, landing: str, rules: TextRules, output: str,
                        rejects: str, checkpoint: str, tz: str = DEFAULT_TZ,
                        available_now: bool = True):
-    """One posts row per tweetid (first_file = the first file holding a copy)."""
-    lines = read_landed_lines(spark, landing)
-    accepted = P.accepted_json_posts(lines, tz, with_user=True) \
-        .withColumn("event_time", F.timestamp_millis("epoch_ms"))
-    firsts = (accepted.withWatermark("event_time", LATE_POSTS)
-              .select("tweetid", "epoch_ms", "text", "file_name", "line_no", "event_time")
-              .groupBy("tweetid")
-              .applyInPandasWithState(
-                  _first_copy,
-                  outputStructType="tweetid long, epoch_ms long, text string, file_name string, line_no long",
-                  stateStructType="epoch_ms long",
-                  outputMode="append",
-                  timeoutConf=GroupStateTimeout.EventTimeTimeout))
+    """One posts row per tweetid (first_file = the first file holding a copy).
+
+    Each micro-batch keeps the first copy of each post it holds and drops
+    posts the table already has.  That lookup reads only the date partitions
+    of the batch's posts (all copies of a post share its date), so it stays
+    bounded however late a copy arrives, and no streaming state is kept.
+    Each batch writes under its own id, so a replayed batch overwrites
+    itself instead of adding rows.
+    """
     from termsift.functions.dates import local_date_of_epoch_ms
-    posts = terms_of_texts(firsts.withColumn("createdAt", local_date_of_epoch_ms("epoch_ms", tz)),
-                           rules, key=None)
-    out = posts.select("tweetid", "createdAt", "text", T.encode("terms").alias("document"),
-                       F.col("file_name").alias("first_file"))
-    main = _run(out.writeStream.format("parquet").option("path", output)
-                .option("checkpointLocation", f"{checkpoint}/posts").outputMode("append"),
-                available_now)
-    bad = P.json_line_rejects(read_landed_lines(spark, landing))
-    _run(bad.writeStream.format("parquet").option("path", rejects)
-         .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append"), available_now)
-    return main
+    from termsift.session import collect_bounded
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        P.json_line_rejects(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        accepted = P.accepted_json_posts(batch, tz)
+        first = accepted.groupBy("tweetid").agg(
+            F.min(F.struct("file_name", "line_no", "createdAt", "text")).alias("_f"))
+        first = first.select("tweetid", F.col("_f.file_name").alias("first_file"),
+                             "_f.createdAt", "_f.text").persist()
+        days = [r["createdAt"] for r in collect_bounded(first.select("createdAt").distinct(),
+                                                        100_000, "days of one micro-batch")]
+        stored = _stored_posts(spark, output)
+        if stored is not None and days:
+            seen = stored.where(F.col("createdAt").isin(days) & (F.col("batch_id") != batch_id)) \
+                .select("tweetid").distinct()
+            first = first.join(seen, "tweetid", "left_anti")
+        docs = terms_of_texts(first, rules, key=None)
+        out = docs.select("tweetid", "createdAt", "text", T.encode("terms").alias("document"),
+                          "first_file")
+        out.write.mode("overwrite").partitionBy("createdAt").parquet(f"{output}/batch_id={batch_id}")
+        first.unpersist()
+        batch.unpersist()
+
+    lines = read_landed_lines(spark, landing)
+    writer = lines.writeStream.foreachBatch(save).option("checkpointLocation", f"{checkpoint}/posts")
+    return _run(writer, available_now)
+
+
+def read_stream_posts(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(output).select("tweetid", "createdAt", "text", "document", "first_file")
 
 
 def daily_term_counts_stream(spark: SparkSession, posts_dir: str, output: str, checkpoint: str,
                              available_now: bool = True):
     """Distinct posts per (day, term) from a stream of deduplicated posts.
 
-    Late posts count in their own day as long as they are within the
-    watermark; each micro-batch appends the counts it changed under its id.
+    Counts are kept per (posting day, term, watermark day), where the
+    watermark day is the earlier of the posting day and the first crawl day,
+    so state for a day is dropped once the watermark (LATE_POSTS behind) passes
+    it and a post up to 10 days late still counts in its own day.  Each
+    micro-batch appends the counts it changed under its id.
     """
-    posts = (spark.readStream.schema("tweetid long, createdAt date, text string, document string, "
-                                     "first_file string")
+    posts = (spark.readStream.schema("tweetid long, text string, document string, first_file string, "
+                                     "batch_id long, createdAt date")
              .parquet(posts_dir))
-    with_terms = posts.select(F.col("createdAt").cast("timestamp").alias("day_ts"),
+    day_ts = F.col("createdAt").cast("timestamp")
+    first_crawl = F.date_trunc("day", crawl_time("first_file", day_ts))
+    with_terms = posts.select(day_ts.alias("day_ts"), F.least(day_ts, first_crawl).alias("wm_day"),
                               F.array_distinct(T.decode("document")).alias("terms"))
-    counts = (T.explode_values(with_terms.withWatermark("day_ts", LATE_POSTS), "terms", "term", "day_ts")
-              .groupBy("day_ts", "term").agg(F.count(F.lit(1)).alias("n_posts")))
+    counts = (T.explode_values(with_terms.withWatermark("wm_day", LATE_POSTS), "terms", "term",
+                               "day_ts", "wm_day")
+              .groupBy("day_ts", "wm_day", "term").agg(F.count(F.lit(1)).alias("n_posts")))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -150,9 +174,10 @@ def daily_term_counts_stream(spark: SparkSession, posts_dir: str, output: str, c
 def read_daily_term_counts(spark: SparkSession, output: str) -> DataFrame:
     """The final count per (day, term): the value of the latest micro-batch that changed it."""
     updates = spark.read.parquet(output)
-    latest = updates.groupBy("day_ts", "term").agg(
+    latest = updates.groupBy("day_ts", "wm_day", "term").agg(
         F.max_by("n_posts", "batch_id").alias("n_posts"))
-    return latest.select(F.to_date("day_ts").alias("day"), "term", "n_posts")
+    return latest.groupBy(F.to_date("day_ts").alias("day"), "term").agg(
+        F.sum("n_posts").cast("bigint").alias("n_posts"))
 
 
 def classify_posts_stream(spark: SparkSession, landing: str, rules: TextRules,
