@@ -478,3 +478,10 @@ def approx_distinct_posters_per_day(spark: SparkSession, d: str) -> DataFrame:
     from termsift.plans.monitor import distinct_posters_per_day
     posts = P.accepted_json_posts(table(spark, d, "tweet_json_lines"), with_user=True)
     return distinct_posters_per_day(posts.where(F.col("user_id").isNotNull()))
+
+
+def learn_compound_dictionary(spark: SparkSession, d: str, rounds: int = 30,
+                              min_count: int = 5) -> DataFrame:
+    """Compounds learned from the training posts by joining the most frequent pairs."""
+    from termsift.operators.compounds import learn_compounds
+    return learn_compounds(remove_stopwords(spark, d), rounds, min_count)
