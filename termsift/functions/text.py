@@ -136,3 +136,14 @@ def explode_values(df, array_col, out: str, *keep):
     exploded = df.select(*keep, F.explode_outer(src).alias(out))
     return exploded.where(F.col(out).isNotNull())
 
+
+def using_staged(staged, expr: Column) -> Column:
+    """``expr`` evaluated on rows where the staged column ``staged`` is not null.
+
+    A staged column read only inside a lambda would be inlined back into the
+    lambda by the optimizer and then recomputed for every element; reading it
+    once more outside the lambda keeps it computed once per row.
+    """
+    c = F.col(staged) if isinstance(staged, str) else staged
+    return F.when(c.isNotNull(), expr)
+

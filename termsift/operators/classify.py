@@ -80,7 +80,8 @@ def _log_likelihood(model: NaiveBayesModel, c: str) -> Column:
     per_term = F.transform(_vocab_array(model.vocab),
                            lambda t, i: F.when(F.array_contains(present, t), F.get(lp, i))
                            .otherwise(F.get(la, i)))
-    return F.aggregate(per_term, F.lit(model.log_prior[c]), lambda acc, x: acc + x)
+    return T.using_staged(PRESENT, F.aggregate(per_term, F.lit(model.log_prior[c]),
+                                               lambda acc, x: acc + x))
 
 
 def classify(docs: DataFrame, model: NaiveBayesModel, terms: str = "terms") -> DataFrame:

@@ -8,10 +8,11 @@ d's terms).  Counting documents by presence and label gives the cells
     c = absent,  label p      d = absent,  other label
 
 The substring test is turned into an equi-join: every document lists the
-distinct substrings of its terms whose lengths occur among the candidates,
+substrings of its distinct terms whose lengths occur among the candidates,
 and those are joined to the candidates.  Its cost follows text length times
-the number of distinct candidate lengths, not the number of candidates, and
-the join is a broadcast hash join while the candidate table is small.
+the number of distinct candidate lengths, not the number of candidates; the
+join is a broadcast hash join while the candidate table is small, and only
+the hits (document, candidate) are shuffled, once, to count documents.
 """
 
 from __future__ import annotations
@@ -54,32 +55,24 @@ def class_totals(docs: DataFrame, label: str = "label") -> ClassTotals:
     return ClassTotals(int(row["n"]), int(row["p"] or 0), int(row["m"] or 0))
 
 
-def _substring_at(s: Column, k: int):
-    def at(i: Column) -> Column:
-        return s.substr(i, F.lit(k))
-    return at
+def _substring_rows(docs: DataFrame, lengths: list[int], across_terms: bool, label: str,
+                    terms: str) -> DataFrame:
+    """(_doc, _label, term) for every substring of the lengths in ``lengths``.
 
-
-def _substrings(s: Column, lengths: list[int]) -> Column:
-    """All substrings of ``s`` whose length is in ``lengths`` (positions in code points)."""
-    n = F.length(s)
-    parts = []
-    for k in lengths:
-        if k == 0:
-            parts.append(F.array(F.lit("")))
-            continue
-        grams = F.transform(F.sequence(F.lit(1), n - k + 1), _substring_at(s, k))
-        parts.append(F.when(n >= k, grams).otherwise(F.array().cast("array<string>")))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
-def _substring_lists(terms: Column, lengths: list[int], across_terms: bool) -> Column:
-    """Distinct substrings of a document's term list for the given lengths."""
-    if across_terms:
-        return F.array_distinct(_substrings(F.array_join(terms, " "), lengths))
-    per_term = F.transform(F.array_distinct(terms), lambda t: _substrings(t, lengths))
-    extra = [F.array(F.lit(""))] if 0 in lengths else []
-    return F.array_distinct(F.concat(F.flatten(per_term), *extra))
+    Substrings come from each distinct term of a document, or from the terms
+    joined by spaces when candidates may span terms.  Built with explodes and
+    ``substring`` so the whole stage is code-generated.
+    """
+    src = F.array(F.array_join(terms, " ")) if across_terms else F.array_distinct(terms)
+    base = docs.select(F.monotonically_increasing_id().alias("_doc"),
+                       F.col(label).alias("_label"), src.alias("_src"))
+    words = T.explode_values(base, "_src", "_w", "_doc", "_label")
+    sized = words.select("_doc", "_label", "_w",
+                         F.explode(F.array(*[F.lit(k) for k in lengths if k > 0])).alias("_k"))
+    sized = sized.where(F.length("_w") >= F.col("_k"))
+    starts = sized.select("_doc", "_label", "_w", "_k",
+                          F.explode(F.sequence(F.lit(1), F.length("_w") - F.col("_k") + 1)).alias("_i"))
+    return starts.select("_doc", "_label", F.expr("substring(_w, _i, _k)").alias("term"))
 
 
 def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substring",
@@ -89,7 +82,9 @@ def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substr
     if is_bounded(cands, MAX_BROADCAST_CANDIDATES):
         cands = F.broadcast(cands)
     if match == "exact":
-        listed = F.array_distinct(F.col(terms))
+        found = T.explode_values(docs.withColumn("_label", F.col(label)), F.array_distinct(terms),
+                                 "term", "_label")
+        hits = found.join(cands, "term")
     elif match == "substring":
         stats = candidates.agg(
             F.collect_set(F.length("term")).alias("lengths"),
@@ -100,11 +95,15 @@ def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substr
         if not lengths:
             return candidates.select("term", F.lit(0).cast("bigint").alias("a"),
                                      F.lit(0).cast("bigint").alias("b")).limit(0)
-        listed = _substring_lists(F.col(terms), lengths, bool(stats["spaces"]))
+        found = _substring_rows(docs, lengths, bool(stats["spaces"]), label, terms)
+        # A document counts once per candidate however often the substring occurs.
+        hits = found.join(cands, "term").select("term", "_doc", "_label").distinct()
+        if 0 in lengths:
+            empty = docs.select(F.lit("").alias("term"), F.monotonically_increasing_id().alias("_doc"),
+                                F.col(label).alias("_label"))
+            hits = hits.unionByName(empty.join(cands, "term"))
     else:
         raise ValueError(f"unknown match rule {match!r}; use 'substring' or 'exact'")
-    found = T.explode_values(docs.withColumn("_label", F.col(label)), listed, "term", "_label")
-    hits = found.join(cands, "term")
     return hits.groupBy("term").agg(
         F.count_if(F.col("_label") == POSITIVE).cast("bigint").alias("a"),
         F.count_if(F.col("_label") != POSITIVE).cast("bigint").alias("b"))

@@ -45,7 +45,7 @@ def binary_matrix(docs: DataFrame, vocab: list[str], terms: str = "terms",
     present = F.col(PRESENT)
     row = F.transform(_vocab_array(vocab), lambda t: F.array_contains(present, t).cast("int")) \
         if vocab else F.array().cast("array<int>")
-    return staged.withColumn(out, row).drop(PRESENT)
+    return staged.withColumn(out, T.using_staged(PRESENT, row)).drop(PRESENT)
 
 
 def binary_matrix_long(docs: DataFrame, vocab: DataFrame, keys=("doc_id",),
@@ -77,7 +77,7 @@ def weighted_matrix(docs: DataFrame, vocab: list[str], idf: dict[str, float],
         return F.when(F.array_contains(present, t), norm).otherwise(F.lit(0.0))
 
     row = F.transform(_vocab_array(vocab), cell) if vocab else F.array().cast("array<double>")
-    return staged.withColumn(out, row).drop(PRESENT)
+    return staged.withColumn(out, T.using_staged(PRESENT, row)).drop(PRESENT)
 
 
 def idf_of_terms(docs: DataFrame, vocab: list[str], n_docs: int, terms: str = "terms") -> dict[str, float]:
