@@ -485,3 +485,30 @@ def learn_compound_dictionary(spark: SparkSession, d: str, rounds: int = 30,
     """Compounds learned from the training posts by joining the most frequent pairs."""
     from termsift.operators.compounds import learn_compounds
     return learn_compounds(remove_stopwords(spark, d), rounds, min_count)
+
+
+def train_logistic_regression(spark: SparkSession, d: str, reg_param: float = 0.01) -> DataFrame:
+    """Held-out quality of logistic regression on the binary and the weighted matrix.
+
+    Both use the default two-stage vocabulary fitted on train.txt; held-out
+    weights use the training idf and normaliser, so nothing is refitted on
+    held-out data.
+    """
+    from termsift.operators import matrix as MX
+    from termsift.operators.classify import logistic_regression_quality
+    docs = training_docs(spark, d)
+    heldout = training_docs(spark, d, HELDOUT_FILE)
+    sel = SEL.select_features(docs, SEL.DEFAULT_K1, SEL.DEFAULT_K2, "tf")
+    vocab = MX.vocabulary_terms(sel.stage2)
+    n = sel.totals.n_docs
+    mu, hi, lo = S.weight_normalizer(docs, n)
+    idf = MX.idf_of_terms(docs, vocab, n)
+    rows = []
+    for name, build in (("binary", lambda x: MX.binary_matrix(x, vocab)),
+                        ("weighted", lambda x: MX.weighted_matrix(x, vocab, idf, mu, hi, lo))):
+        q = logistic_regression_quality(build(docs), build(heldout), reg_param=reg_param)
+        rows.append((name, float(reg_param), q["n"], q["tp"], q["fp"], q["fn"], q["tn"],
+                     q["accuracy"], q["precision"], q["recall"], q["f1"], q["auc"]))
+    schema = ("matrix string, reg_param double, n bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+              "accuracy double, precision double, recall double, f1 double, auc double")
+    return spark.createDataFrame(rows, schema)

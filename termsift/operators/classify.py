@@ -113,3 +113,36 @@ def evaluate(predictions: DataFrame, label: str = "label") -> DataFrame:
         F.try_divide(tp + tn, n).alias("accuracy"),
         precision.alias("precision"), recall.alias("recall"),
         F.try_divide(2 * precision * recall, precision + recall).alias("f1"))
+
+
+def logistic_regression_quality(train: DataFrame, test: DataFrame, reg_param: float = 0.01,
+                                elastic_net: float = 0.0, max_iter: int = 100,
+                                label: str = "label", features: str = "features") -> dict:
+    """Fit a regularised logistic regression on array features; score held-out rows.
+
+    Training is Spark ML's distributed optimiser (tree aggregation of
+    gradients), so the matrix is never collected.  Returns held-out counts,
+    accuracy, precision, recall, F1 and area under the ROC curve.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    def prepared(df: DataFrame) -> DataFrame:
+        return df.select(array_to_vector(F.col(features).cast("array<double>")).alias("features"),
+                         (F.col(label) == "p").cast("double").alias("truth"),
+                         F.col(label).alias("label_text"))
+
+    # The optimiser passes over the training rows once per iteration.
+    rows = prepared(train).persist()
+    model = LogisticRegression(featuresCol="features", labelCol="truth", regParam=reg_param,
+                               elasticNetParam=elastic_net, maxIter=max_iter).fit(rows)
+    rows.unpersist()
+    scored = model.transform(prepared(test))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="truth",
+                                        metricName="areaUnderROC").evaluate(scored)
+    quality = evaluate(scored.select(F.col("label_text").alias("label"),
+                                     F.when(F.col("prediction") == 1.0, "p").otherwise("n").alias("predicted")))
+    row = quality.first().asDict()
+    row["auc"] = float(auc)
+    return row
