@@ -512,3 +512,10 @@ def train_logistic_regression(spark: SparkSession, d: str, reg_param: float = 0.
     schema = ("matrix string, reg_param double, n bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
               "accuracy double, precision double, recall double, f1 double, auc double")
     return spark.createDataFrame(rows, schema)
+
+
+def morphological_tokenize(spark: SparkSession, d: str) -> DataFrame:
+    """Training posts split into morphemes: particles and endings apart from noun stems."""
+    from termsift.operators.morphology import morphemes
+    cleaned = ops.clean_text(_train_corpus(spark, d)).select("doc_id", "clean")
+    return morphemes(cleaned, table(spark, d, "tagger_lexicon")).select("doc_id", "morphemes")
