@@ -1,48 +1,8 @@
--- Term lists of the labelled training file, written independently of the
--- Spark code: clean, split into letter and digit runs, tag (lexicon first,
--- then by script), keep noun-like tokens of 2+ characters, drop stop words,
--- then append the joined adjacent pairs.
-WITH lines AS (
-    SELECT line_no AS doc_id, line
+-- Term lists of the labelled training file (lines with a tab; doc_id = line number).
+WITH texts AS (
+    SELECT line_no AS doc_id, regexp_extract(line, '^[^,\t]*') AS label,
+           split_part(line, chr(9), 2) AS text
     FROM corpus_lines
     WHERE file_name = 'train.txt' AND strpos(line, chr(9)) > 0
-),
-docs AS (
-    SELECT doc_id,
-           regexp_extract(line, '^[^,\t]*') AS label,
-           regexp_replace(
-               regexp_replace(split_part(line, chr(9), 2),
-                   'http://(([a-zA-Z][-a-zA-Z0-9]*([.][a-zA-Z][-a-zA-Z0-9]*){0,3})||([0-9]{1,3}([.][0-9]{1,3}){3}))/[a-zA-Z0-9]*',
-                   '', 'g'),
-               '@[a-zA-Z0-9_:]*', '', 'g') AS clean
-    FROM lines
-),
-stop AS (
-    SELECT DISTINCT unnest(string_split(line, ',')) AS w
-    FROM word_lists WHERE list_name = 'stopword' AND line_no = 1
-),
-toks AS (
-    SELECT doc_id, unnest(t) AS surface, generate_subscripts(t, 1) AS pos
-    FROM (SELECT doc_id, regexp_extract_all(clean, '\p{L}+|\p{Nd}+') AS t FROM docs)
-),
-tagged AS (
-    SELECT k.doc_id, k.pos, k.surface,
-           coalesce(x.tag,
-                    CASE WHEN regexp_matches(k.surface, '\p{Hangul}') THEN 'NNG'
-                         WHEN regexp_full_match(k.surface, '\p{Nd}+') THEN 'SN'
-                         ELSE 'SL' END) AS tag
-    FROM toks k LEFT JOIN tagger_lexicon x ON x.surface = k.surface
-),
-kept AS (
-    SELECT doc_id, list(surface ORDER BY pos) AS nouns
-    FROM tagged
-    WHERE length(surface) >= 2
-      AND regexp_matches(tag, 'NNG|NNP|NNB|NR|NP|SL')
-      AND surface NOT IN (SELECT w FROM stop WHERE w <> '')
-    GROUP BY doc_id
 )
-SELECT d.doc_id, d.label,
-       list_concat(coalesce(k.nouns, []::VARCHAR[]),
-                   list_transform(range(1, len(coalesce(k.nouns, []::VARCHAR[]))),
-                                  lambda i: k.nouns[i] || k.nouns[i + 1])) AS terms
-FROM docs d LEFT JOIN kept k USING (doc_id)
+SELECT * FROM ({{terms_from_texts}})
