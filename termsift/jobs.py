@@ -128,11 +128,20 @@ def expand_ngrams(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_terms(spark: SparkSession, d: str) -> DataFrame:
-    return _extract_terms(table(spark, d, "corpus_lines"), rules_of(spark, d))
+    """Term lists of train.txt, also written as a folder of comma-separated term lines."""
+    from termsift.sources.sinks import write_term_lines
+    docs = training_docs(spark, d)
+    write_term_lines(docs, scratch_path(spark, "term_lines"))
+    return docs
 
 
 def extract_unigrams(spark: SparkSession, d: str) -> DataFrame:
-    return _extract_unigrams(table(spark, d, "corpus_lines"), rules_of(spark, d))
+    """Raw-line unigrams of train.txt, also written with a comma after every term."""
+    docs = _extract_unigrams(table(spark, d, "corpus_lines"), rules_of(spark, d)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    docs.select(F.col("encoded").alias("value")).write.mode("overwrite") \
+        .text(scratch_path(spark, "unigram_lines"))
+    return docs
 
 
 def encode_terms(spark: SparkSession, d: str) -> DataFrame:

@@ -14,20 +14,25 @@ from termsift.functions import text as T
 GOOD_LABELS = ("p", "n")
 
 
-def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
+def lines_from_text_files(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
     """Read text files as (file_name, line_no, line) rows.
 
     Each file is read whole so that line numbers are exact; this suits the
-    many small files these sources consist of.
+    many small files these sources consist of.  ``name_glob`` keeps only
+    files whose name matches it, without descending into subfolders.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    reader = spark.read.option("recursiveFileLookup", "false")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    files = reader.text(path, wholetext=True)
     files = files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                          F.col("value"))
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select(
-        "file_name",
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # One line per newline-terminated line; an empty file has no lines.
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = F.when(F.col("value") != "", F.split(body, "\n", -1))
+    exploded = files.select("file_name", F.posexplode_outer(lines).alias("pos", "line"))
+    return exploded.where(F.col("line").isNotNull()) \
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_labeled_corpus(lines: DataFrame, file_name: str | None = None) -> DataFrame:

@@ -64,3 +64,50 @@ def read_domain_posts(marked_posts: DataFrame, domain: int = 3) -> DataFrame:
     """Marked posts of one topic (1 baseball, 2 football, 3 health), repeats kept."""
     return (marked_posts.where(F.col("domain") == domain)
             .select(F.col("tweetid").cast("bigint"), "text", F.col("domain").cast("int")))
+
+
+def read_word_list_file(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct non-empty comma-separated words of the first line of a word file."""
+    from termsift.sources.corpus import lines_from_text_files
+    lines = lines_from_text_files(spark, path).withColumn("list_name", F.lit("file"))
+    return read_word_list(lines, "file")
+
+
+def read_vocabulary_file(spark: SparkSession, path: str) -> DataFrame:
+    """(rank, term) of a saved ``term,score`` vocabulary file; empty lines skipped."""
+    from termsift.sources.corpus import lines_from_text_files
+    return read_vocabulary(lines_from_text_files(spark, path).withColumn("file_name", F.lit("file")),
+                           "file")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, bounds: tuple[int, int] | None = None,
+                    num_partitions: int = 64) -> DataFrame:
+    """A database table through Spark's JDBC reader, split into ranges of a numeric key.
+
+    Filters and column selections on the result are pushed into the SQL the
+    reader sends; ``partition_column`` and ``bounds`` spread the read over
+    ``num_partitions`` connections instead of one.
+    """
+    props = dict(properties or {})
+    if partition_column and bounds:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=bounds[0],
+                               upperBound=bounds[1], numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def read_domain_posts_jdbc(spark: SparkSession, url: str, table: str = "marktweettable",
+                           domain: int = 3, properties: dict | None = None,
+                           bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Marked posts of one topic from the database; the topic filter is pushed down."""
+    rows = read_jdbc_table(spark, url, table, properties, "tweetid" if bounds else None, bounds)
+    return read_domain_posts(rows, domain)
+
+
+def read_term_table_jdbc(spark: SparkSession, url: str, table: str = "keyword",
+                         properties: dict | None = None,
+                         bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Stored term lists from the database as documents (tweetid, keyword, terms)."""
+    rows = read_jdbc_table(spark, url, table, properties, "tweetid" if bounds else None, bounds)
+    return read_term_table(rows.select("tweetid", "keyword"))
+

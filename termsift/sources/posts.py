@@ -152,3 +152,10 @@ def accepted_json_posts(json_lines: DataFrame, tz: str = DEFAULT_TZ,
     if with_user:
         cols += [parse_long("epoch_ms").alias("epoch_ms"), parse_long("user_id").alias("user_id")]
     return f.select(*cols)
+
+
+def read_dump_folder(spark, path: str) -> DataFrame:
+    """(file_name, line_no, line) of the ``pre*`` files directly inside a dump folder."""
+    from termsift.sources.corpus import lines_from_text_files
+    return lines_from_text_files(spark, path, name_glob=DUMP_PREFIX + "*")
+
