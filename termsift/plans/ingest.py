@@ -170,33 +170,68 @@ def merge_by_post(rows: DataFrame) -> DataFrame:
                          F.col("_g.longitude").alias("longitude"), "n_seen")
 
 
+def _days_path(target: str) -> str:
+    return f"{target}/_days"
+
+
+def _current_days(spark: SparkSession, target: str) -> DataFrame | None:
+    """(createdAt, batch_id) of the version of every day that is current."""
+    ledger = loaded_files(spark, target, with_version=True).select("batch_id", "version").distinct()
+    try:
+        days = spark.read.parquet(_days_path(target)).select("createdAt", "batch_id")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    committed_days = days.join(ledger, "batch_id")
+    latest = committed_days.groupBy("createdAt").agg(F.max_by("batch_id", "version").alias("batch_id"))
+    return latest
+
+
+def current_posts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The merged posts table: for every day, the rows of its latest committed version."""
+    days = _current_days(spark, target)
+    if days is None or days.limit(1).count() == 0:
+        return None
+    rows = spark.read.parquet(f"{target}/days")
+    # Both keys are partition columns, so the join prunes the folders it reads.
+    picked = rows.join(F.broadcast(days) if is_bounded(days, MAX_BROADCAST_FILES) else days,
+                       ["createdAt", "batch_id"], "left_semi")
+    return picked.select("tweetid", "createdAt", "text", "document", "latitude", "longitude", "n_seen")
+
+
 def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Merge accepted rows (with file_name) into the posts table at ``target``.
+    """Merge accepted rows (with file_name) into the posts table at ``target`` by tweetid.
 
-    Files already merged are skipped, so merging the same input again changes
-    nothing.  The merged table is written as a new version and becomes current
-    when its ledger entry is written.
+    The table is partitioned by posting day.  A merge rewrites only the days it
+    touches: the days of its new rows and the days where any of its post ids
+    already live (found from the tweetid column alone).  Files already merged
+    are skipped, so merging the same input again changes nothing; the merged
+    days become current when the merge's ledger entry is written.
     """
     files = pending_files(rows, target).cache()
     if files.limit(1).count() == 0:
+        files.unpersist()
         return current_posts(spark, target)
     new = rows.join(F.broadcast(files) if is_bounded(files, MAX_BROADCAST_FILES) else files,
-                    "file_name", "left_semi")
+                    "file_name", "left_semi").select(*POST_COLUMNS).persist()
     base = current_posts(spark, target)
-    parts = new.select(*POST_COLUMNS, F.lit(1).cast("bigint").alias("n_seen"))
+    parts = new.withColumn("n_seen", F.lit(1).cast("bigint"))
     if base is not None:
-        parts = parts.unionByName(base)
+        ids = new.select("tweetid").distinct()
+        where_known = base.select("tweetid", "createdAt").join(ids, "tweetid", "left_semi")
+        touched = new.select("createdAt").union(where_known.select("createdAt")).distinct()
+        existing = base.join(F.broadcast(touched) if is_bounded(touched, MAX_BROADCAST_FILES) else touched,
+                             "createdAt", "left_semi")
+        parts = parts.unionByName(existing)
     batch_id = uuid.uuid4().hex
-    merge_by_post(parts).write.mode("overwrite").parquet(f"{target}/versions/{batch_id}")
+    merged = merge_by_post(parts).persist()
+    merged.write.mode("overwrite").partitionBy("createdAt").parquet(f"{target}/days/batch_id={batch_id}")
+    # Every day that held one of the merged posts gets the new version, even if it is now empty.
+    rewritten = parts.select("createdAt").distinct().withColumn("batch_id", F.lit(batch_id))
+    rewritten.write.mode("overwrite").parquet(f"{_days_path(target)}/batch={batch_id}")
     commit_batch(files, target, batch_id)
+    merged.unpersist()
+    new.unpersist()
     files.unpersist()
     return current_posts(spark, target)
-
-
-def current_posts(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of a merged posts table (None before the first)."""
-    ledger = loaded_files(spark, target, with_version=True)
-    latest = ledger.orderBy(F.col("version").desc()).select("batch_id").limit(1).collect()
-    if not latest:
-        return None
-    return spark.read.parquet(f"{target}/versions/{latest[0]['batch_id']}")

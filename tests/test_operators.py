@@ -234,3 +234,17 @@ def test_naive_bayes_scores(golden):
     assert scored[2].predicted == "p" and scored[5].predicted == "n"
     ev = evaluate(classify(golden, model)).first()
     assert ev.n == 6 and ev.tp + ev.fp + ev.fn + ev.tn == 6
+
+
+def test_upsert_moves_post_when_dates_differ(spark, tmp_path):
+    cols = "file_name string, line_no long, tweetid long, createdAt date, text string, document string, " \
+           "latitude double, longitude double"
+    late, early = datetime.date(2015, 3, 5), datetime.date(2015, 3, 1)
+    a = spark.createDataFrame([("f1", 1, 7, late, "t", ",t,", None, None),
+                               ("f1", 2, 8, late, "u", ",u,", None, None)], cols)
+    b = spark.createDataFrame([("f2", 1, 7, early, "t", ",t,", None, None)], cols)
+    target = str(tmp_path / "posts")
+    IN.upsert_posts(spark, a, target)
+    IN.upsert_posts(spark, b, target)
+    rows = sorted((r.tweetid, r.createdAt, r.n_seen) for r in IN.current_posts(spark, target).collect())
+    assert rows == [(7, early, 2), (8, late, 1)]
