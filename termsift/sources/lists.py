@@ -3,7 +3,7 @@ topic-marked posts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
@@ -34,15 +34,14 @@ def word_list_values(word_lists: DataFrame, list_name: str) -> list[str]:
 def read_vocabulary(vocab_lines: DataFrame, file_name: str) -> DataFrame:
     """Ranked terms (rank, term) of a saved ``term,score`` file; empty lines skipped.
 
-    A vocabulary file is one small file, so its lines are numbered inside a
-    single window partition per file.
+    Lines are numbered by a distributed ranking, so a saved vocabulary of any
+    size (k = 0 keeps every term) is never numbered in one task.
     """
-    lines = vocab_lines.where((F.col("file_name") == file_name) & (F.col("line") != ""))
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    return lines.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        F.split("line", ",", 2).getItem(0).alias("term"),
-    )
+    from termsift.operators.ranking import rank_all
+    lines = vocab_lines.where((F.col("file_name") == file_name) & (F.col("line") != "")) \
+        .select("line_no", F.split("line", ",", 2).getItem(0).alias("term"))
+    ranked = rank_all(lines, [F.col("line_no").asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "term")
 
 
 def read_term_lines(spark: SparkSession, path: str) -> DataFrame:
