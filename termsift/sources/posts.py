@@ -159,3 +159,9 @@ def read_dump_folder(spark, path: str) -> DataFrame:
     from termsift.sources.corpus import lines_from_text_files
     return lines_from_text_files(spark, path, name_glob=DUMP_PREFIX + "*")
 
+
+
+def read_json_folder(spark, path: str) -> DataFrame:
+    """(file_name, line_no, line) of the crawler JSON files in a folder."""
+    from termsift.sources.corpus import lines_from_text_files
+    return lines_from_text_files(spark, path)
