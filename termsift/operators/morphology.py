@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
-from termsift.operators.text import MAX_BROADCAST_LEXICON, _lexicon_udf
-from termsift.session import collect_bounded
+from termsift.operators.text import MAX_BROADCAST_LEXICON, _shared_lexicon
 
 # Particles and predicate endings with their tags (Sejong tag set), longest first
 # where one is a suffix of another.
@@ -73,8 +72,10 @@ def morphemes(docs: DataFrame, lexicon: DataFrame | None, text_col: str = "clean
     """Add ``out`` = array<struct<surface, tag>> of morphemes in text order."""
     staged = docs.withColumn("_s", T.token_surfaces(text_col))
     if lexicon is not None:
-        rows = collect_bounded(lexicon.select("surface", "tag"), MAX_BROADCAST_LEXICON, "tagger lexicon")
-        staged = staged.withColumn("_lex", _lexicon_udf(docs.sparkSession, rows)(F.col("_s")))
+        lookup = _shared_lexicon(docs.sparkSession, lexicon.select("surface", "tag"))
+        if lookup is None:
+            raise ValueError(f"tagger lexicon has more than {MAX_BROADCAST_LEXICON} entries")
+        staged = staged.withColumn("_lex", lookup(F.col("_s")))
     else:
         staged = staged.withColumn("_lex", F.transform("_s", lambda x: F.lit(None).cast("string")))
     suffix_tags = F.create_map(*[x for kv in SUFFIX_TAGS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])

@@ -60,6 +60,21 @@ def _lexicon_udf(spark, lexicon_rows: list):
     return lexicon_tags
 
 
+_LEXICONS: dict = {}
+
+
+def _shared_lexicon(spark, lex: DataFrame):
+    """The lookup UDF of a lexicon, built once per session and lexicon plan.
+
+    Returns None when the lexicon is too large to broadcast.
+    """
+    key = (spark.sparkContext.applicationId, lex.semanticHash())
+    if key not in _LEXICONS:
+        rows = lex.limit(MAX_BROADCAST_LEXICON + 1).collect()
+        _LEXICONS[key] = _lexicon_udf(spark, rows) if len(rows) <= MAX_BROADCAST_LEXICON else None
+    return _LEXICONS[key]
+
+
 def _tagged(surfaces: Column, lexicon_tags: Column | None) -> Column:
     if lexicon_tags is None:
         return F.transform(surfaces, lambda s: F.struct(
@@ -84,9 +99,8 @@ def tokenize_corpus(docs: DataFrame, lexicon: DataFrame | None = None, text_col:
     if lexicon is None:
         return docs.withColumn(out, _tagged(surfaces, None))
     lex = lexicon.select("surface", "tag")
-    rows = lex.limit(MAX_BROADCAST_LEXICON + 1).collect()
-    if len(rows) <= MAX_BROADCAST_LEXICON:
-        lookup = _lexicon_udf(docs.sparkSession, rows)
+    lookup = _shared_lexicon(docs.sparkSession, lex)
+    if lookup is not None:
         with_surfaces = docs.withColumn("_surfaces", surfaces)
         return (with_surfaces
                 .withColumn(out, _tagged(F.col("_surfaces"), lookup(F.col("_surfaces"))))

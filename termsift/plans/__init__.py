@@ -13,11 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement of ``name.sql`` with its ``{{included}}`` queries expanded."""
     text = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: sql_statement(m.group(1)), text)
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

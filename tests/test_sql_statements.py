@@ -1,19 +1,19 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB."""
+"""Each job with a SQL statement of its result returns the same rows on DuckDB."""
 
 import pytest
 
 from termsift import jobs
-from termsift.plans import reference_sql, reference_sql_names
+from termsift.plans import sql_statement, sql_statement_names
 
 from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
+NAMES = [n for n in sql_statement_names() if hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_sql_statement(spark, sf001, name):
     got = rows_of_spark(getattr(jobs, name)(spark, sf001))
-    want = rows_of_sql(duck(sf001), reference_sql(name))
+    want = rows_of_sql(duck(sf001), sql_statement(name))
     assert_same_rows(got, want)
 
 
@@ -21,7 +21,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
                                   "json_line_rejects", "corpus_line_rejects"])
 def test_odd_tables(spark, odd, name):
     if name not in NAMES:
-        pytest.skip("no reference SQL")
+        pytest.skip("no SQL statement")
     got = rows_of_spark(getattr(jobs, name)(spark, odd))
-    want = rows_of_sql(duck(odd), reference_sql(name))
+    want = rows_of_sql(duck(odd), sql_statement(name))
     assert_same_rows(got, want)

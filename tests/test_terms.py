@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions import text as T
 from termsift.operators import text as ops
-from termsift.plans import reference_sql
+from termsift.plans import sql_statement
 from termsift.plans.terms import TextRules, extract_terms, extract_unigrams
 from termsift.tables import table
 
@@ -13,14 +13,14 @@ def test_extract_terms_matches_sql(spark, sf001):
     rules = TextRules.from_tables(table(spark, sf001, "word_lists"),
                                   table(spark, sf001, "tagger_lexicon"))
     got = rows_of_spark(extract_terms(table(spark, sf001, "corpus_lines"), rules))
-    want = rows_of_sql(duck(sf001), reference_sql("extract_terms"))
+    want = rows_of_sql(duck(sf001), sql_statement("extract_terms"))
     assert_same_rows(got, want)
 
 
 def test_extract_terms_odd_rows(spark, odd):
     rules = TextRules.from_tables(table(spark, odd, "word_lists"), table(spark, odd, "tagger_lexicon"))
     got = rows_of_spark(extract_terms(table(spark, odd, "corpus_lines"), rules))
-    want = rows_of_sql(duck(odd), reference_sql("extract_terms"))
+    want = rows_of_sql(duck(odd), sql_statement("extract_terms"))
     assert_same_rows(got, want)
 
 
