@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 # An http link: a host of one to four dot-separated labels, or an empty host, or
 # an IPv4 address, then a required slash and one run of ASCII letters and digits.
 # Alternatives are tried in the order written (the middle one is empty).
-LINK_PATTERN = (
-    r"http://(([a-zA-Z][-a-zA-Z0-9]*([.][a-zA-Z][-a-zA-Z0-9]*){0,3})||"
-    r"([0-9]{1,3}([.][0-9]{1,3}){3}))/[a-zA-Z0-9]*"
-)
+LINK_PATTERN = r"http://(([a-zA-Z][-a-zA-Z0-9]*([.][a-zA-Z][-a-zA-Z0-9]*){0,3})||([0-9]{1,3}([.][0-9]{1,3}){3}))/[a-zA-Z0-9]*"
 # A mention: '@' and any run of ASCII letters, digits, '_' or ':'.
 MENTION_PATTERN = r"@[a-zA-Z0-9_:]*"
 # A token is a maximal run of Unicode letters or a maximal run of decimal digits.
