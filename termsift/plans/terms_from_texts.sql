@@ -1,8 +1,7 @@
--- Term lists of the rows of a `texts` (doc_id, label, text) relation defined by
--- the including query: clean, split into letter and digit runs, tag (lexicon
--- first, then by script), keep noun-like tokens of 2+ characters, drop stop
--- words, then append the joined adjacent pairs.  A null text has no terms.
-WITH docs AS (
+-- Term lists of the rows of a `texts` (doc_id, label, text) relation defined by the
+-- including query: links then mentions removed, noun-like tokens without stop words, then
+-- the joined adjacent pairs.  A null text has no terms.
+WITH cleaned AS (
     SELECT doc_id, label,
            regexp_replace(
                regexp_replace(coalesce(text, ''),
@@ -11,32 +10,7 @@ WITH docs AS (
                '@[a-zA-Z0-9_:]*', '', 'g') AS clean
     FROM texts
 ),
-stop AS (
-    SELECT DISTINCT unnest(string_split(line, ',')) AS w
-    FROM word_lists WHERE list_name = 'stopword' AND line_no = 1
-),
-toks AS (
-    SELECT doc_id, unnest(t) AS surface, generate_subscripts(t, 1) AS pos
-    FROM (SELECT doc_id, regexp_extract_all(clean, '\p{L}+|\p{Nd}+') AS t FROM docs)
-),
-tagged AS (
-    SELECT k.doc_id, k.pos, k.surface,
-           coalesce(x.tag,
-                    CASE WHEN regexp_matches(k.surface, '\p{Hangul}') THEN 'NNG'
-                         WHEN regexp_full_match(k.surface, '\p{Nd}+') THEN 'SN'
-                         ELSE 'SL' END) AS tag
-    FROM toks k LEFT JOIN tagger_lexicon x ON x.surface = k.surface
-),
-kept AS (
-    SELECT doc_id, list(surface ORDER BY pos) AS nouns
-    FROM tagged
-    WHERE length(surface) >= 2
-      AND regexp_matches(tag, 'NNG|NNP|NNB|NR|NP|SL')
-      AND surface NOT IN (SELECT w FROM stop WHERE w <> '')
-    GROUP BY doc_id
-)
-SELECT d.doc_id, d.label,
-       list_concat(coalesce(k.nouns, []::VARCHAR[]),
-                   list_transform(range(1, len(coalesce(k.nouns, []::VARCHAR[]))),
-                                  lambda i: k.nouns[i] || k.nouns[i + 1])) AS terms
-FROM docs d LEFT JOIN kept k USING (doc_id)
+n AS ({{noun_tokens}})
+SELECT doc_id, label,
+       list_concat(nouns, list_transform(range(1, len(nouns)), lambda i: nouns[i] || nouns[i + 1])) AS terms
+FROM n
