@@ -248,3 +248,28 @@ def test_upsert_moves_post_when_dates_differ(spark, tmp_path):
     IN.upsert_posts(spark, b, target)
     rows = sorted((r.tweetid, r.createdAt, r.n_seen) for r in IN.current_posts(spark, target).collect())
     assert rows == [(7, early, 2), (8, late, 1)]
+
+
+def test_term_subsets_match_itertools(spark):
+    import itertools
+    from termsift.plans.training import term_subsets
+    rnd = random.Random(13)
+    vocab = ["a", "b", "c", "d", "e"]
+    docs = [(i, "n", [rnd.choice(vocab + ["z"]) for _ in range(rnd.randint(0, 8))]) for i in range(40)]
+    df = spark.createDataFrame(docs, "doc_id long, label string, terms array<string>")
+    for k in (1, 2, 3):
+        got = {tuple(r.terms): r.n_docs for r in term_subsets(df, vocab, k).collect()}
+        want = collections.Counter(
+            s for _, _, ts in docs for s in itertools.combinations(sorted(set(ts) & set(vocab)), k))
+        assert got == dict(want)
+    with pytest.raises(ValueError):
+        term_subsets(df, vocab, 2, max_per_doc=1)
+
+
+def test_equal_values_normalise_to_centre(spark):
+    docs = spark.createDataFrame([(1, "p", ["a", "b"]), (2, "n", ["b", "a"])],
+                                 "doc_id long, label string, terms array<string>")
+    assert {r.score for r in S.tf_scores(S.cf_counts(docs)).collect()} == {0.0}
+    assert {r.norm for r in S.normalize_weights(docs).collect()} == {1.0}
+    empty = spark.createDataFrame([], "doc_id long, label string, terms array<string>")
+    assert S.tf_scores(S.cf_counts(empty)).count() == 0
