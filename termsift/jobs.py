@@ -426,13 +426,14 @@ def merged_posts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_posts(spark: SparkSession, d: str) -> DataFrame:
-    """Merge dump rows, then JSON rows, into a posts table keyed by tweetid."""
+    """Merge the accepted rows of dumps and crawler JSON into a posts table keyed by tweetid.
+
+    Merging is idempotent (already merged files are skipped) and independent of
+    batch order, so the same call can run again as new files arrive.
+    """
     from termsift.plans import ingest as IN
-    rows = _accepted_rows(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
     target = scratch_path(spark, "posts_merged")
-    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("dump/")), target)
-    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("json/")), target)
-    return IN.upsert_posts(spark, rows, target)
+    return IN.upsert_posts(spark, _accepted_rows(spark, d), target)
 
 
 def duplicate_post_report(spark: SparkSession, d: str) -> DataFrame:
