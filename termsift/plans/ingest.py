@@ -45,9 +45,18 @@ def json_posts(json_lines: DataFrame, rules: TextRules, tz: str = DEFAULT_TZ) ->
     return posts.select("file_name", "line_no", *POST_COLUMNS)
 
 
+def by_day(posts: DataFrame) -> DataFrame:
+    """Group rows of each day into few files before a write partitioned by day.
+
+    The rebalance is planned by adaptive execution: small days share a task
+    and a very large day (an outbreak) is split over several tasks.
+    """
+    return posts.hint("rebalance", "createdAt")
+
+
 def save_posts(posts: DataFrame, rejects: DataFrame | None, target: str) -> None:
     """Append posts (partitioned by createdAt) and the refused lines to ``target``."""
-    posts.write.mode("append").partitionBy("createdAt").parquet(f"{target}/posts")
+    by_day(posts).write.mode("append").partitionBy("createdAt").parquet(f"{target}/posts")
     if rejects is not None:
         rejects.write.mode("append").parquet(f"{target}/rejects")
 
@@ -94,7 +103,8 @@ def stage_batch(lines: DataFrame, files: DataFrame, load, target: str) -> str:
         files = F.broadcast(files)
     chosen = lines.join(files, "file_name", "left_semi")
     posts, rejects = load(chosen)
-    posts.write.mode("overwrite").partitionBy("createdAt").parquet(f"{target}/posts/batch_id={batch_id}")
+    by_day(posts).write.mode("overwrite").partitionBy("createdAt") \
+        .parquet(f"{target}/posts/batch_id={batch_id}")
     if rejects is not None:
         rejects.write.mode("overwrite").parquet(f"{target}/rejects/batch_id={batch_id}")
     return batch_id
@@ -226,7 +236,8 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
         parts = parts.unionByName(existing)
     batch_id = uuid.uuid4().hex
     merged = merge_by_post(parts).persist()
-    merged.write.mode("overwrite").partitionBy("createdAt").parquet(f"{target}/days/batch_id={batch_id}")
+    by_day(merged).write.mode("overwrite").partitionBy("createdAt") \
+        .parquet(f"{target}/days/batch_id={batch_id}")
     # Every day that held one of the merged posts gets the new version, even if it is now empty.
     rewritten = parts.select("createdAt").distinct().withColumn("batch_id", F.lit(batch_id))
     rewritten.write.mode("overwrite").parquet(f"{_days_path(target)}/batch={batch_id}")

@@ -34,25 +34,10 @@ class TextRules:
         return cls(stopwords=word_list_values(word_lists, STOPWORD_LIST), lexicon=lexicon)
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer partitions than the cluster has cores.
-
-    Small inputs (one file) arrive as one partition, which would tokenise on
-    one core; large inputs already have many splits and are left alone.
-    """
-    if docs.isStreaming:
-        return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def noun_terms(docs: DataFrame, rules: TextRules, text_col: str = "text",
                key: tuple[str, ...] | list[str] | None = ("doc_id",),
                clean: bool = True, out: str = "terms") -> DataFrame:
     """Add ``out`` = noun-like tokens minus stop words, before n-grams."""
-    docs = spread(docs)
     if clean:
         docs = docs.withColumn("_clean", T.clean(text_col))
         src = "_clean"

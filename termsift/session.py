@@ -94,3 +94,19 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than the cluster has cores.
+
+    A small input (one file) arrives as one partition and would be parsed and
+    tokenised on one core; large inputs already have many splits and are left
+    alone, as are streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+

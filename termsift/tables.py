@@ -1,13 +1,17 @@
 """Access to the raw tables a deployment keeps as Parquet files in one folder.
 
 Each table is ``<folder>/<name>.parquet``.  Only the columns a job selects are
-read (Parquet column pruning) and filters on them reach the scan.
+read (Parquet column pruning) and filters on them reach the scan.  A text
+table stored in fewer files than the cluster has cores is spread on load, so
+parsing and tokenising use every core.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsift.session import spread
+
 # The raw tables the jobs read and their meaning.
 RAW_TABLES = {
     "tweet_json_lines": "crawler output, one JSON object per line (file_name, line_no, line)",
@@ -21,5 +25,10 @@ RAW_TABLES = {
 }
 
 
+# Tables of posts and lines; a small one (few files) is spread over all cores on load.
+TEXT_TABLES = {"tweet_json_lines", "dump_lines", "corpus_lines", "marked_posts", "stored_terms"}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
