@@ -17,9 +17,9 @@ def test_job_matches_sql_statement(spark, sf001, name):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["default_feature_selection", "dump_line_rejects",
-                                  "json_line_rejects", "corpus_line_rejects"])
+@pytest.mark.parametrize("name", NAMES)
 def test_odd_tables(spark, odd, name):
+    """The small tables with nulls, repeated rows and repeated keys."""
     if name not in NAMES:
         pytest.skip("no SQL statement")
     got = rows_of_spark(getattr(jobs, name)(spark, odd))
