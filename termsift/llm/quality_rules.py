@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsift.llm.columns import let, total
 from termsift.session import reliable_checkpoint
 
 SPACE, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
@@ -27,15 +27,6 @@ LEAST_LANGUAGE_SHARE = 0.01
 MOST_DISTANT = {"classes": (0.29, 40), "common": (0.24, 100)}
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-
-
 def _repeated_words(windows: Column) -> Column:
     """Words covered by the windows whose hash occurs more than once."""
     def places(ordered: Column) -> Column:
@@ -43,12 +34,12 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.transform(twice, lambda x: x["i"]))
 
     def covered(at: Column) -> Column:
-        return _total(F.transform(at, lambda p, i: F.least(
+        return total(F.transform(at, lambda p, i: F.least(
             F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW))).cast("long")))
 
     ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(
-        _let(_let(ordered, places), covered))
+        let(let(ordered, places), covered))
 
 
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -80,8 +71,8 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.col("_classes")[SYMBOLS].alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("_windows")).alias("n_repeat_words"),
-        F.concat("_classes", F.array(F.greatest(F.col("_chars") - _total(F.col("_classes")), F.lit(0)))).alias("classes"),
-        F.concat("_bins", F.array(F.size(words) - _total(F.col("_bins")))).alias("common"),
+        F.concat("_classes", F.array(F.greatest(F.col("_chars") - total(F.col("_classes")), F.lit(0)))).alias("classes"),
+        F.concat("_bins", F.array(F.size(words) - total(F.col("_bins")))).alias("common"),
     )).drop("_text", "_words", "_hashes", "_common", "_chars", "_classes", "_lines", "_windows", "_bins")
 
 
@@ -105,11 +96,11 @@ def divergence(counts: Column, reference: list[float]) -> Column:
         term = lambda x: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
         return term(p) + term(q)
 
-    def distance(total: Column) -> Column:
-        parts = F.zip_with(counts, F.array(*map(F.lit, reference)), lambda n, q: part(n / total, q))
+    def distance(size: Column) -> Column:
+        parts = F.zip_with(counts, F.array(*map(F.lit, reference)), lambda n, q: part(n / size, q))
         return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
-    return _let(F.greatest(_total(counts), F.lit(1)).cast("double"), distance)
+    return let(F.greatest(total(counts), F.lit(1)).cast("double"), distance)
 
 
 def verdict(references: list[dict[str, list[float]]]) -> tuple[Column, Column]:
