@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.llm.columns import let, total
@@ -42,7 +42,7 @@ def _repeated_words(windows: Column) -> Column:
         let(let(ordered, places), covered))
 
 
-def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def with_text_counts(docs: DataFrame, histograms_only: bool = False, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct ``_counts`` of what the rules look at; a null text counts as empty.
 
     ``classes`` and ``common`` are histograms of characters and of words; the last
@@ -66,25 +66,28 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_bins": F.array(*[((F.octet_length("_common") - F.octet_length(F.replace("_common", F.lit(f" {word} "), F.lit(""))))
                             / F.lit(len(word) + 2)).cast("long") for word in COMMON_WORDS]),
     })
-    return measured.withColumn("_counts", F.struct(
-        F.size(words).cast("long").alias("n_words"), F.col("_chars").alias("word_chars"),
-        F.col("_classes")[SYMBOLS].alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_windows")).alias("n_repeat_words"),
+    histograms = [
+        F.size(words).cast("long").alias("n_words"),
         F.concat("_classes", F.array(F.greatest(F.col("_chars") - total(F.col("_classes")), F.lit(0)))).alias("classes"),
-        F.concat("_bins", F.array(F.size(words) - total(F.col("_bins")))).alias("common"),
-    )).drop("_text", "_words", "_hashes", "_common", "_chars", "_classes", "_lines", "_windows", "_bins")
+        F.concat("_bins", F.array(F.size(words) - total(F.col("_bins")))).alias("common")]
+    numbers = [
+        F.col("_chars").alias("word_chars"), F.col("_classes")[SYMBOLS].alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        _repeated_words(F.col("_windows")).alias("n_repeat_words")]
+    counts = F.struct(*histograms, *([] if histograms_only else numbers))
+    # Generated, since the fields of a plain struct would be computed again at each later mention.
+    return measured.withColumn("_counts", F.explode(F.array(counts))).drop(
+        "_text", "_words", "_hashes", "_common", "_chars", "_classes", "_lines", "_windows", "_bins")
 
 
 def language_references(counted: DataFrame, lang_col: str = "lang") -> list[dict[str, list[float]]]:
     """Histograms of all texts of each language with its share of the corpus, as fractions."""
     sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
     summed = [F.sum(F.col("_counts")[kind][k].cast("double")).alias(f"{kind}{k}") for kind, n in sizes.items() for k in range(n)]
-    words = F.col("_counts")["n_words"]
-    least = counted.agg(F.sum(words)).first()[0] or 0
-    rows = (counted.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang"))
-            .agg(F.sum(words).alias("_n"), *summed)
-            .where((F.col("_n") > 0) & (F.col("_n") >= least * LEAST_LANGUAGE_SHARE)).orderBy("_lang").collect())
+    rows = (counted.groupBy(F.col(lang_col).alias("_lang")).agg(F.sum(F.col("_counts")["n_words"]).alias("_n"), *summed)
+            .withColumn("_all", F.sum("_n").over(Window.partitionBy(F.lit(0))))
+            .where((F.col("_n") > 0) & (F.col("_n") >= F.col("_all") * LEAST_LANGUAGE_SHARE) & F.col("_lang").isNotNull())
+            .orderBy("_lang").collect())
     return [{kind: [row[f"{kind}{k}"] / sum(row[f"{kind}{i}"] for i in range(n)) for k in range(n)]
              for kind, n in sizes.items()} for row in rows]
 
@@ -128,6 +131,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, without the texts that the rules reject."""
-    counted = with_text_counts(docs)
-    _, kept = verdict(language_references(counted))
-    return counted.where(kept).drop("_counts")
+    _, kept = verdict(language_references(with_text_counts(docs.select("text", "lang"), histograms_only=True)))
+    return with_text_counts(docs).where(kept).drop("_counts")
