@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsift.session import reliable_checkpoint
+from termsift.session import is_bounded, reliable_checkpoint
 
 #: Shorter lines recur for good reasons (headings, brackets, greetings) and always stay.
 LEAST_WORDS = 5
+#: Lines with a possible partner, as pairs of hash and place, that are sent to all tasks; more are joined by a shuffle.
+BROADCAST_LINES = 500_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("h").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(f"k{k}").alias(f"k{k}") for k in range(4)]))
     keyed = found.select("h", F.explode(F.array(*[f"k{k}" for k in range(4)])).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("key")
-    likely = found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first")
+    likely = reliable_checkpoint(found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first"))
+    if is_bounded(likely, BROADCAST_LINES):
+        likely = F.broadcast(likely)
     words = reliable_checkpoint(
         lines.select(F.xxhash64("line").alias("h"), place.alias("first"), "line").join(likely, ["h", "first"])
         .groupBy("h", "first").agg(F.first("line").alias("line"))
