@@ -65,8 +65,7 @@ def drop_words(terms, words: list[str]) -> Column:
     """Drop elements exactly equal to any of ``words``; order and repeats stay."""
     if not words:
         return _col(terms)
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(_col(terms), lambda t: ~F.array_contains(stop, t))
+    return F.filter(_col(terms), lambda t: ~t.isin(words))
 
 
 def ngrams(terms, n: int = 2) -> Column:

@@ -366,31 +366,38 @@ def _posts_columns(df: DataFrame) -> DataFrame:
     return df.select("tweetid", "createdAt", "text", "document", "latitude", "longitude")
 
 
-def ingest_tsv_dumps(spark: SparkSession, d: str) -> DataFrame:
-    """Load pre* dump files into a posts table (by date) with rejects; return the posts."""
+def ingest_tsv_dumps(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Append pre* dump files to the posts table at ``target``, by date, with rejects; return its posts.
+
+    Without a target a new table is begun.
+    """
     from termsift.plans import ingest as IN
     lines = table(spark, d, "dump_lines")
-    target = scratch_path(spark, "posts_tsv")
+    target = target or scratch_path(spark, "posts_tsv")
     IN.save_posts(_posts_columns(IN.dump_posts(lines, rules_of(spark, d))),
                   P.dump_line_rejects(lines), target)
     return _posts_columns(IN.read_posts(spark, target))
 
 
-def ingest_json_tweets(spark: SparkSession, d: str) -> DataFrame:
-    """Load crawler JSON lines into a posts table (by date) with rejects; return the posts."""
+def ingest_json_tweets(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Append crawler JSON lines to the posts table at ``target``, by date, with rejects; return its posts.
+
+    Without a target a new table is begun.
+    """
     from termsift.plans import ingest as IN
     lines = table(spark, d, "tweet_json_lines")
-    target = scratch_path(spark, "posts_json")
+    target = target or scratch_path(spark, "posts_json")
     IN.save_posts(_posts_columns(IN.json_posts(lines, rules_of(spark, d))),
                   P.json_line_rejects(lines), target)
     return _posts_columns(IN.read_posts(spark, target))
 
 
-def index_domain_terms(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN) -> DataFrame:
-    """Append the encoded term list of every post of one topic to a stored term table."""
+def index_domain_terms(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN,
+                       target: str | None = None) -> DataFrame:
+    """Append the encoded term list of every post of one topic to the term table at ``target``, or a new one."""
     from termsift.plans import ingest as IN
     rows = IN.domain_term_rows(table(spark, d, "marked_posts"), rules_of(spark, d), domain)
-    target = scratch_path(spark, "stored_terms")
+    target = target or scratch_path(spark, "stored_terms")
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target).select("tweetid", "keyword")
 
@@ -425,16 +432,18 @@ def merged_posts(spark: SparkSession, d: str) -> DataFrame:
     return IN.merge_by_post(_accepted_rows(spark, d)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def upsert_posts(spark: SparkSession, d: str) -> DataFrame:
-    """Merge the accepted rows of dumps and crawler JSON into a posts table keyed by tweetid.
+def upsert_posts(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Merge the accepted rows of dumps, then of crawler JSON, into the posts table at ``target`` by tweetid.
 
-    Merging is idempotent (already merged files are skipped) and independent of
-    batch order, so the same call can run again as new files arrive.
+    Files that the table already holds are skipped and the order of merges doesn't
+    matter, so the same call can run again as new files arrive.  Without a target a
+    new table is begun.
     """
     from termsift.plans import ingest as IN
-    target = scratch_path(spark, "posts_merged")
-    rows = _accepted_rows(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
-    return IN.upsert_posts(spark, rows, target)
+    target = target or scratch_path(spark, "posts_merged")
+    rows = _accepted_rows(spark, d)
+    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("dump/")), target)
+    return IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("json/")), target)
 
 
 def duplicate_post_report(spark: SparkSession, d: str) -> DataFrame:

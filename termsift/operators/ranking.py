@@ -31,7 +31,7 @@ def top_k(scored: DataFrame, k: int, order: list[Column], rank_col: str = "rank"
     if k <= 0:
         return rank_all(scored, order, rank_col)
     if k > MAX_TOP_K:
-        raise ValueError(f"k = {k} is above {MAX_TOP_K}; use k = 0 to rank everything")
+        return rank_all(scored, order, rank_col).where(F.col(rank_col) <= k)
     kept = scored.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return kept.withColumn(rank_col, F.row_number().over(w).cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
+from termsift.session import is_bounded, reliable_checkpoint
 
 # Term tables up to this many rows are broadcast in joins; larger ones shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
@@ -112,22 +113,18 @@ def tfidf_scores(docs: DataFrame, n_docs: int | None = None, terms: str = "terms
     return stats.select("term", score.alias("score"))
 
 
-def _join_terms(left: DataFrame, right: DataFrame, max_rows: int = MAX_BROADCAST_TERMS,
-                how: str = "inner") -> DataFrame:
-    """Join on ``term``, broadcasting the right side only when it is proven small."""
-    from termsift.session import is_bounded
-    if is_bounded(right, max_rows):
-        right = F.broadcast(right)
-    return left.join(right, "term", how)
-
-
 def tfidf_weights(docs: DataFrame, n_docs: int | None = None, keys=("doc_id",),
                   terms: str = "terms", idf: DataFrame | None = None) -> DataFrame:
-    """(keys..., term, tf, weight = tf * idf) for every distinct (document, term)."""
+    """(keys..., term, tf, weight = tf * idf) for every distinct (document, term).
+
+    The term table is stored first: it is broadcast while small, and beyond that
+    the join can split the rows of a term that every document holds.
+    """
     n = corpus_size(docs) if n_docs is None else n_docs
     idf = idf if idf is not None else idf_table(docs, n, terms)
     pairs = doc_term_tf(docs, keys, terms)
-    joined = pairs.join(idf.select("term", "idf"), "term")
+    idf = reliable_checkpoint(idf.select("term", "idf"))
+    joined = pairs.join(F.broadcast(idf) if is_bounded(idf, MAX_BROADCAST_TERMS) else idf, "term")
     return joined.select(*keys, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 

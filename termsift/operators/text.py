@@ -10,6 +10,8 @@ A lexicon small enough to broadcast is looked up in place instead.
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -64,13 +66,14 @@ _LEXICONS: dict = {}
 
 
 def _shared_lexicon(spark, lex: DataFrame):
-    """The lookup UDF of a lexicon, built once per session and lexicon plan.
+    """The lookup UDF of a lexicon, kept while the lexicon's rows stay the same.
 
     Returns None when the lexicon is too large to broadcast.
     """
-    key = (spark.sparkContext.applicationId, lex.semanticHash())
+    rows = sorted(lex.limit(MAX_BROADCAST_LEXICON + 1).collect(), key=str)
+    key = (spark.sparkContext.applicationId, hashlib.sha256(repr(rows).encode()).digest())
     if key not in _LEXICONS:
-        rows = lex.limit(MAX_BROADCAST_LEXICON + 1).collect()
+        _LEXICONS.clear()
         _LEXICONS[key] = _lexicon_udf(spark, rows) if len(rows) <= MAX_BROADCAST_LEXICON else None
     return _LEXICONS[key]
 
@@ -170,7 +173,6 @@ def merge_compounds(docs: DataFrame, words: list[str], n: int = 2, terms_col: st
     """
     if not words:
         return docs.withColumn(out, F.col(terms_col))
-    dictionary = F.array(*[F.lit(w) for w in words])
     t = F.col("_toks")
     m = F.size(t)
     staged = docs.withColumn("_toks", F.col(terms_col))
@@ -179,7 +181,7 @@ def merge_compounds(docs: DataFrame, words: list[str], n: int = 2, terms_col: st
                .when(m > 0, F.array(t))
                .otherwise(F.array().cast("array<array<string>>")))
     staged = staged.withColumn(
-        "_matched", F.filter(windows, lambda w: F.array_contains(dictionary, F.array_join(w, ""))))
+        "_matched", F.filter(windows, lambda w: F.array_join(w, "").isin(words)))
     staged = staged.withColumn("_parts", F.flatten("_matched"))
     parts = F.col("_parts")
     survivors = F.filter(

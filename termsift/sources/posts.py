@@ -88,8 +88,14 @@ def accepted_dump_posts(dump_lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFram
 # ---------------------------------------------------------------- JSON lines
 
 def _json_fields(json_lines: DataFrame) -> DataFrame:
-    """Parse each line once into a variant and pull the fields the loaders use."""
-    v = F.expr("try_parse_json(line)")
+    """Parse each line once into a variant and pull the fields the loaders use.
+
+    The parser ignores what follows a complete value, so the line is parsed inside
+    brackets, where only one object and blanks leave exactly one element.  A line
+    that closes the brackets itself must also parse inside braces.
+    """
+    v = F.expr("""CASE WHEN line NOT RLIKE '[}]\\\\s*\\\\]' OR try_parse_json(concat('{"v":', line, '}')) IS NOT NULL
+                  THEN try_parse_json(concat('[', line, ']')) END""")
     parsed = json_lines.select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"),
         v.alias("v"), F.col("line").rlike(r"^\s*\{").alias("is_object_text"))
@@ -97,19 +103,27 @@ def _json_fields(json_lines: DataFrame) -> DataFrame:
     def get(path: str, typ: str = "string") -> Column:
         return F.expr(f"try_variant_get(v, '{path}', '{typ}')")
 
+    def plain(path: str) -> Column:
+        """A string as it is and a number in decimal digits, without exponent."""
+        digits = F.regexp_replace(get(path, "double").cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+        return F.when(kind(path) == "DOUBLE", digits).otherwise(get(path))
+
     def kind(path: str) -> Column:
         return F.expr(f"schema_of_variant(try_variant_get(v, '{path}', 'variant'))")
 
-    return parsed.select(
+    one = F.col("v").isNotNull() & F.expr("try_variant_get(v, '$[1]', 'variant')").isNull()
+    fields = F.struct(
         "file_name", "line_no",
-        (F.col("v").isNotNull() & F.col("is_object_text")).alias("is_object"),
-        get("$._id").alias("id"),
-        get("$.created_at").alias("time"),
-        get("$.msg_create_at_forlong").alias("epoch_ms"),
-        get("$.text").alias("text"),
-        kind("$.text").alias("text_kind"),
-        get("$.user.id").alias("user_id"),
+        (one & F.col("is_object_text")).alias("is_object"),
+        plain("$[0]._id").alias("id"),
+        get("$[0].created_at").alias("time"),
+        plain("$[0].msg_create_at_forlong").alias("epoch_ms"),
+        get("$[0].text").alias("text"),
+        kind("$[0].text").alias("text_kind"),
+        plain("$[0].user.id").alias("user_id"),
     )
+    # Generated, so that a later filter on the fields doesn't parse the line again.
+    return parsed.select(F.inline(F.array(fields)))
 
 
 def read_posts_json(json_lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def write_vocabulary(vocab: DataFrame, path: str) -> None:
 
     A vocabulary is bounded by its k, so one task writes it in rank order.
     """
-    lines = vocab.select("rank", F.concat_ws(",", "term", F.format_string("%.6f", "score")).alias("value"))
+    lines = vocab.select("rank", F.concat_ws(",", "term", F.col("score").cast("double").cast("string")).alias("value"))
     lines.coalesce(1).sortWithinPartitions("rank").select("value").write.mode("overwrite").text(path)
 
 
@@ -35,15 +35,16 @@ def write_matrix_csv(matrix: DataFrame, vocab: list[str], path: str,
     """CSV with a header of the vocabulary terms then 'class', one row per document.
 
     Rows are built as text because terms may repeat up to case or equal
-    'class', which a typed CSV writer would reject as duplicate columns.  The
-    header is the first part file.
+    'class', which a typed CSV writer would reject as duplicate columns.  Every
+    part file begins with the header, as CSV readers expect of a folder.
     """
-    spark = matrix.sparkSession
-    header = spark.createDataFrame([(",".join(list(vocab) + ["class"]),)], "value string")
     cells = F.transform(features, lambda x: x.cast("string"))
     rows = matrix.select(F.concat_ws(",", F.array_join(cells, ","), F.col(label)).alias("value")) \
         if vocab else matrix.select(F.col(label).alias("value"))
-    header.coalesce(1).unionAll(rows).write.mode("overwrite").text(path)
+    # One column named by the whole header; no quotes, and a separator that no term holds.
+    (rows.toDF(",".join([*vocab, "class"])).write.mode("overwrite")
+     .options(header=True, sep="\x01", quote="", emptyValue="", nullValue="",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append",

@@ -28,7 +28,9 @@ def test_matrix_csv_header_and_rows(spark, tmp_path):
     sinks.write_matrix_csv(m, ["Menu", "menu"], str(tmp_path / "m"))
     lines = [r.value for r in spark.read.text(str(tmp_path / "m")).collect()]
     assert lines[0] == "Menu,menu,class"
-    assert sorted(lines[1:]) == ["0,1,p", "1,0,n"]
+    files = [path.read_text().splitlines() for path in (tmp_path / "m").glob("part-*")]
+    assert {rows[0] for rows in files if rows} == {lines[0]}
+    assert sorted(row for rows in files for row in rows[1:]) == ["0,1,p", "1,0,n"]
 
 
 def test_dump_folder_reads_only_pre_files(spark, tmp_path):
