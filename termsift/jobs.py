@@ -26,7 +26,7 @@ from termsift.plans.terms import noun_terms
 from termsift.sources import corpus as corpus_src
 from termsift.sources import lists as L
 from termsift.sources import posts as P
-from termsift.session import scratch_path
+from termsift.session import reliable_checkpoint, scratch_path
 from termsift.tables import table
 
 DEFAULT_DOMAIN = 3
@@ -446,6 +446,26 @@ def upsert_posts(spark: SparkSession, d: str, target: str | None = None) -> Data
     return IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("json/")), target)
 
 
+def load_into_existing_posts(spark: SparkSession, d: str) -> DataFrame:
+    """Store the dumps' posts, load the crawler's posts into the same table, and count by day what that changed.
+
+    A post id gets one row, from the first load that brings it; refused lines are kept beside the posts.
+    """
+    from termsift.plans import ingest as IN
+    rules, target = rules_of(spark, d), scratch_path(spark, "posts_loaded")
+    dumps, tweets = table(spark, d, "dump_lines"), table(spark, d, "tweet_json_lines")
+    IN.save_posts(_posts_columns(IN.dump_posts(dumps, rules).dropDuplicates(["tweetid"])), P.dump_line_rejects(dumps), target)
+    before = reliable_checkpoint(IN.read_posts(spark, target).select("tweetid", F.lit(True).alias("was")))
+    fresh = IN.json_posts(tweets, rules).dropDuplicates(["tweetid"])
+    IN.save_posts(_posts_columns(fresh.join(before, "tweetid", "left_anti")),
+                  P.json_line_rejects(tweets).withColumn("n_fields", F.lit(None).cast("int")), target)
+    came = P.accepted_json_posts(tweets).select("tweetid", F.lit(True).alias("came")).distinct()
+    after = IN.read_posts(spark, target).join(before, "tweetid", "left").join(came, "tweetid", "left")
+    return after.groupBy(F.col("createdAt").alias("day")).agg(
+        F.count("was").alias("n_before"), F.count_if(F.col("was").isNull()).alias("n_added"),
+        F.count_if(F.col("was") & F.col("came")).alias("n_again"), F.count("*").alias("n_after"))
+
+
 def duplicate_post_report(spark: SparkSession, d: str) -> DataFrame:
     from termsift.plans.monitor import duplicate_post_report as report
     rows = _accepted_rows(spark, d).withColumn("file_name", F.regexp_replace("file_name", "^[a-z]+/", ""))

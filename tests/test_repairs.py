@@ -61,3 +61,15 @@ def test_merging_again_changes_nothing(spark, sf0001, tmp_path):
     target = str(tmp_path / "posts")
     first = {tuple(row) for row in jobs.upsert_posts(spark, sf0001, target).collect()}
     assert first and {tuple(row) for row in jobs.upsert_posts(spark, sf0001, target).collect()} == first
+
+
+def test_loading_into_stored_posts_accounts_for_every_post(spark, sf0001):
+    def ids(posts):
+        return {row.tweetid: row.createdAt for row in posts.select("tweetid", "createdAt").distinct().collect()}
+
+    dumps = ids(P.accepted_dump_posts(spark.read.parquet(f"{sf0001}/dump_lines.parquet")))
+    tweets = ids(P.accepted_json_posts(spark.read.parquet(f"{sf0001}/tweet_json_lines.parquet")))
+    both = tweets | dumps
+    expected = {(day, sum(dumps.get(i, 0) == day for i in both), sum(i not in dumps and both[i] == day for i in both),
+                 sum(i in tweets and dumps[i] == day for i in dumps), sum(both[i] == day for i in both)) for day in set(both.values())}
+    assert {tuple(row) for row in jobs.load_into_existing_posts(spark, sf0001).collect()} == expected
