@@ -50,7 +50,7 @@ def _segments(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _keyed(batches):
-    """Segments of whole texts; ``at`` packs the first start and the number of further ones."""
+    """Segments of whole texts with digests of their bytes; ``at`` packs the first start and the number of further ones."""
     for batch in batches:
         texts = binaries(batch.column(2))
         for low in range(0, len(texts), 500):
@@ -58,9 +58,11 @@ def _keyed(batches):
             if found:
                 which = pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]))
                 keys, firsts, lasts = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
+                digests = np.array([xxhash.xxh3_64_intdigest(texts[k][a:b + LENGTH]) for k, _, starts, ends in found
+                                    for a, b in zip(starts.tolist(), ends.tolist())], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), batch.column(0).take(which), batch.column(1).take(which), pa.array(firsts << 7 | lasts - firsts)],
-                    ["key", "doc_id", "text_hash", "at"])
+                    [pa.array(keys), pa.array(digests.view(np.int64)), batch.column(0).take(which), batch.column(1).take(which),
+                     pa.array(firsts << 7 | lasts - firsts)], ["key", "digest", "doc_id", "text_hash", "at"])
 
 
 def _cut(batches):
@@ -178,9 +180,9 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     other by text hash, and rows that repeat id and text count as one document.
 
     Strings are brought together by their piece with the least hash, in segments of
-    neighbouring ones. Only segments whose key occurs twice are cut from the texts;
-    equal ones are merged, and a suffix array with its common prefixes compares the
-    rest, a few thousand at a time. A key with more segments than a task may hold has
+    neighbouring ones. A segment whose bytes all stand earlier goes as it is. Of the
+    others, those whose key has different segments are cut from the texts, and a suffix
+    array with its common prefixes compares them, a few thousand at a time. A key with more segments than a task may hold has
     its strings compared by digest, which spreads them over the cluster.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
@@ -190,19 +192,28 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
         other = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
         return texts.join(other, texts.doc_id.eqNullSafe(other.found_id) & (texts.text_hash == other.found_hash), how)
 
-    shared = (texts.mapInArrow(_keyed, "key long, doc_id long, text_hash long, at long")
-              .withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-              .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("key", "at")).alias("segments")))
+    at = F.struct("doc_id", "text_hash", "at")
+    of_key = Window.partitionBy("key")
+    shared = reliable_checkpoint(
+        texts.mapInArrow(_keyed, "key long, digest long, doc_id long, text_hash long, at long")
+        .withColumns({"mixed": F.min("digest").over(of_key) < F.max("digest").over(of_key),
+                      "copy": F.min(at).over(Window.partitionBy("key", "digest")) < at})
+        .where("mixed or copy").select("key", "doc_id", "text_hash", "at", "copy"))
+    segments = (shared.where("not copy").groupBy("doc_id", "text_hash")
+                .agg(F.collect_set(F.struct("key", "at")).alias("segments")))
+    start = F.shiftright("at", 7)
+    copies = shared.where("copy").select(
+        "doc_id", "text_hash", start.alias("start"), (start + F.col("at").bitwiseAND(127) + LENGTH).alias("end"))
     columns = "key long, doc_id long, text_hash long, start long, content binary"
     found = reliable_checkpoint(
-        joined(shared, "inner").select("doc_id", "text_hash", "text", "segments").mapInArrow(_cut, columns)
+        joined(segments, "inner").select("doc_id", "text_hash", "text", "segments").mapInArrow(_cut, columns)
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_compare, "doc_id long, text_hash long, start long, end long, digest long"))
     place = F.struct("doc_id", "text_hash", "start")
     later = (found.where("digest is not null").withColumn("first", F.min(place).over(Window.partitionBy("digest")))
              .where(F.col("first") < place))
     ranges = (found.where("digest is null").select("doc_id", "text_hash", "start", "end")
-              .union(later.select("doc_id", "text_hash", "start", "end"))
+              .union(later.select("doc_id", "text_hash", "start", "end")).union(copies)
               .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
     return joined(ranges, "left").select("doc_id", "text", "ranges").mapInArrow(
         _report, "doc_id long, kept binary, n_bytes long, n_spans long")
