@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsift.llm.columns import let
 from termsift.session import is_bounded, reliable_checkpoint
 
 #: Shorter lines recur for good reasons (headings, brackets, greetings) and always stay.
@@ -36,6 +37,12 @@ def _half_keys() -> Column:
     return F.array(*keys)
 
 
+def _variants(codes: Column) -> Column:
+    """Hashes of an array without its first, second, ... element, each as the shorter array's own hash."""
+    return F.transform(F.sequence(F.lit(0), F.size(codes) - 1), lambda i: F.xxhash64(
+        F.slice(codes, F.lit(1), i), F.slice(codes, i + 2, F.size(codes))))
+
+
 def _one_edit(a: Column, b: Column) -> Column:
     """True if two arrays of words differ by at most one inserted, deleted or replaced word."""
     longest = F.greatest(F.size(a), F.size(b))
@@ -74,17 +81,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     likely = reliable_checkpoint(found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first"))
     if is_bounded(likely, BROADCAST_LINES):
         likely = F.broadcast(likely)
+    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     words = reliable_checkpoint(
         lines.select(F.xxhash64("line").alias("h"), place.alias("first"), "line").join(likely, ["h", "first"])
         .groupBy("h", "first").agg(F.first("line").alias("line"))
-        .select("h", "first", F.split("line", " ").alias("words")))
-    variant = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.xxhash64(
-        F.slice("words", F.lit(1), i), F.slice("words", i + 2, F.size("words"))))
-    variants = words.select("h", "first", F.posexplode(variant).alias("i", "variant"))
+        .select("h", "first", F.split("line", " ").alias("words"), F.xxhash64(codes).alias("whole"), let(codes, _variants).alias("variants")))
+    variants = words.select("h", "first", F.posexplode("variants").alias("i", "variant"))
     earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "h")).alias("earlier"), F.max("h").alias("a"), F.min("h").alias("b"))
                 .where("a <> b").select("variant", "i", "earlier"))
     replaced = variants.join(earliest, ["variant", "i"]).select("h", "first", "earlier")
-    whole = words.select(F.xxhash64("words").alias("variant"), F.struct("first", "h").alias("whole"))
+    whole = words.select(F.col("whole").alias("variant"), F.struct("first", "h").alias("whole"))
     longer = variants.join(whole, "variant").select(F.struct("first", "h").alias("longer"), "whole")
     inserted = longer.select(F.greatest("longer", "whole").alias("later"), F.least("longer", "whole").alias("earlier")).select(
         "later.h", "later.first", "earlier")
