@@ -77,7 +77,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("h", "place", *[F.col("keys")[k].alias(f"k{k}") for k in range(4)])
         .groupBy("h").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(f"k{k}").alias(f"k{k}") for k in range(4)]))
     keyed = found.select("h", F.explode(F.array(*[f"k{k}" for k in range(4)])).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("key")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
     likely = reliable_checkpoint(found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first"))
     if is_bounded(likely, BROADCAST_LINES):
         likely = F.broadcast(likely)
@@ -87,15 +87,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("h", "first").agg(F.first("line").alias("line"))
         .select("h", "first", F.split("line", " ").alias("words"), F.xxhash64(codes).alias("whole"), let(codes, _variants).alias("variants")))
     variants = words.select("h", "first", F.posexplode("variants").alias("i", "variant"))
-    earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "h")).alias("earlier"), F.max("h").alias("a"), F.min("h").alias("b"))
-                .where("a <> b").select("variant", "i", "earlier"))
-    replaced = variants.join(earliest, ["variant", "i"]).select("h", "first", "earlier")
+    earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "h")).alias("earlier"), F.count("*").alias("lines"))
+                .where("lines > 1").select("variant", "i", "earlier"))
+    replaced = variants.select("h", "variant", "i").join(earliest, ["variant", "i"]).select("h", "earlier")
     whole = words.select(F.col("whole").alias("variant"), F.struct("first", "h").alias("whole"))
-    longer = variants.join(whole, "variant").select(F.struct("first", "h").alias("longer"), "whole")
+    longer = (variants.select("h", "variant").join(whole, "variant").select("h", "whole")
+              .join(words.select("h", "first"), "h").select(F.struct("first", "h").alias("longer"), "whole"))
     inserted = longer.select(F.greatest("longer", "whole").alias("later"), F.least("longer", "whole").alias("earlier")).select(
-        "later.h", "later.first", "earlier")
-    pairs = (replaced.union(inserted).where(F.col("earlier.first") < F.col("first"))
-             .groupBy("h").agg(F.min("earlier").alias("earlier")).select("h", F.col("earlier.h").alias("other")))
+        "later.h", "earlier")
+    pairs = (replaced.union(inserted).groupBy("h").agg(F.min("earlier").alias("earlier"))
+             .select("h", F.col("earlier.h").alias("other")).where("h <> other"))
     near = (pairs.join(words.select("h", "words"), "h")
             .join(words.select(F.col("h").alias("other"), F.col("words").alias("other_words")), "other")
             .where(_one_edit(F.col("words"), F.col("other_words"))).select("h", F.lit(True).alias("near")))
