@@ -95,7 +95,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
     return spark.read.jdbc(url, table, properties=props)
 
 
-def read_domain_posts_jdbc(spark: SparkSession, url: str, table: str = "marktweettable",
+def read_domain_posts_jdbc(spark: SparkSession, url: str, table: str,
                            domain: int = 3, properties: dict | None = None,
                            bounds: tuple[int, int] | None = None) -> DataFrame:
     """Marked posts of one topic from the database; the topic filter is pushed down."""
@@ -103,7 +103,7 @@ def read_domain_posts_jdbc(spark: SparkSession, url: str, table: str = "marktwee
     return read_domain_posts(rows, domain)
 
 
-def read_term_table_jdbc(spark: SparkSession, url: str, table: str = "keyword",
+def read_term_table_jdbc(spark: SparkSession, url: str, table: str,
                          properties: dict | None = None,
                          bounds: tuple[int, int] | None = None) -> DataFrame:
     """Stored term lists from the database as documents (tweetid, keyword, terms)."""
