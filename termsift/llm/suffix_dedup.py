@@ -106,15 +106,16 @@ def _later(contents: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.nd
     return owner[late], offset[late]
 
 
-def _compare(batches):
-    """Byte ranges that repeat earlier ones of the shard; for too large a shard, a digest of each substring."""
+def _compare(batches, limit: int):
+    """Byte ranges that repeat earlier ones of the shard; for a shard of over ``limit`` segments, a digest of each substring."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("digest", pa.int64())])
     split = None
-    for table in whole_groups(batches, "key", SHARD_SEGMENTS):
+    for table in whole_groups(batches, "key", limit):
         keys = table["key"].to_numpy()
-        large = (keys == split) | (table.num_rows > SHARD_SEGMENTS) & (keys == keys[-1]) & (np.count_nonzero(keys == keys[-1]) > SHARD_SEGMENTS)
+        large = (keys == split) | (keys == keys[-1]) & (np.count_nonzero(keys == keys[-1]) > limit)
         if large[-1]:
             split = keys[-1]
+        if large.any():  # The end of a divided group comes with the keys that follow it.
             for part in table.filter(pa.array(large)).to_batches(max_chunksize=2000):
                 starts, contents = part["start"].to_pylist(), part["content"].to_pylist()
                 counts = np.array([len(content) - LENGTH + 1 for content in contents])
@@ -205,10 +206,11 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     copies = shared.where("copy").select(
         "doc_id", "text_hash", start.alias("start"), (start + F.col("at").bitwiseAND(127) + LENGTH).alias("end"))
     columns = "key long, doc_id long, text_hash long, start long, content binary"
+    limit = SHARD_SEGMENTS
     found = reliable_checkpoint(
         joined(segments, "inner").select("doc_id", "text_hash", "text", "segments").mapInArrow(_cut, columns)
         .repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_compare, "doc_id long, text_hash long, start long, end long, digest long"))
+        .mapInArrow(lambda batches: _compare(batches, limit), "doc_id long, text_hash long, start long, end long, digest long"))
     place = F.struct("doc_id", "text_hash", "start")
     later = (found.where("digest is not null").withColumn("first", F.min(place).over(Window.partitionBy("digest")))
              .where(F.col("first") < place))

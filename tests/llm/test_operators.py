@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -118,6 +119,16 @@ def test_repeated_substrings_match_every_window(docs, rows, monkeypatch, segment
     assert sorted(map(tuple, found)) == expected
 
 
+def test_every_part_of_a_divided_group_is_compared():
+    rng = random.Random(2)
+    contents = [rng.randbytes(101) for _ in range(9)]
+    rows = [{"key": 1 if k < 9 else k, "doc_id": k, "text_hash": 0, "start": 0, "content": content}
+            for k, content in enumerate([*contents, *(rng.randbytes(100) for _ in range(3))])]
+    batches = [pa.RecordBatch.from_pylist(rows[k:k + 3]) for k in range(0, len(rows), 3)]
+    found = [row for batch in suffix_dedup._compare(iter(batches), 3) for row in batch.to_pylist()]
+    assert [(row["doc_id"], row["start"]) for row in found if row["digest"] is not None] == [(k, start) for k in range(9) for start in (0, 1)]
+
+
 def test_line_dedup_matches_all_pairs(docs, rows, spark):
     lines = ["one two three four five six", "one two three four five six", "one two zzz four five six", "one two three four five six seven",
              "two three four five six", "six five four three two one", "short line", "short line", "", "one  two three four five"]
