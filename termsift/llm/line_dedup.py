@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.llm.columns import let
+from termsift.llm.quality_rules import WORD
 from termsift.session import is_bounded, reliable_checkpoint
 
-#: Shorter lines recur for good reasons (headings, brackets, greetings) and always stay.
+#: Shorter lines go for exact copies only, since one word is too large a part of them.
 LEAST_WORDS = 5
 #: Lines with a possible partner, as pairs of hash and place, that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_LINES = 500_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, line_no, line, n)`` of all lines with enough words."""
+    """``(doc_id, text_hash, line_no, line, n)`` of all lines that aren't blank, with their number of words."""
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
-            .withColumn("n", spaces + 1).where(F.col("n") >= LEAST_WORDS))
+            .where(F.col("line").rlike(WORD)).withColumn("n", spaces + 1))
 
 
 def _half_keys() -> Column:
@@ -57,8 +58,8 @@ def _one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places ``(doc_id, text_hash, line_no)`` of lines that an earlier line equals or nearly equals.
 
-    Words stand between single spaces. Lines are near if one word inserted, deleted or
-    replaced turns one into the other. Every line emits the hash of each variant with
+    Blank lines stay. Words stand between single spaces. Lines of five or more are near if
+    one word inserted, deleted or replaced turns one into the other. Every line emits the hash of each variant with
     one word left out: lines that share a variant from the same place differ by a
     replaced word, and a variant that is itself a line differs by an inserted one. The
     word-by-word check of the pairs follows. All members of a variant's group are near
@@ -73,17 +74,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "line_no")
     found = reliable_checkpoint(
-        lines.select(F.xxhash64("line").alias("h"), place.alias("place"), _half_keys().alias("keys"))
+        lines.select(F.xxhash64("line").alias("h"), place.alias("place"), F.when(F.col("n") >= LEAST_WORDS, _half_keys()).alias("keys"))
         .select("h", "place", *[F.col("keys")[k].alias(f"k{k}") for k in range(4)])
         .groupBy("h").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(f"k{k}").alias(f"k{k}") for k in range(4)]))
-    keyed = found.select("h", F.explode(F.array(*[f"k{k}" for k in range(4)])).alias("key"))
+    keyed = found.where("k0 is not null").select("h", F.explode(F.array(*[f"k{k}" for k in range(4)])).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
     likely = reliable_checkpoint(found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first"))
     if is_bounded(likely, BROADCAST_LINES):
         likely = F.broadcast(likely)
     codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     words = reliable_checkpoint(
-        lines.select(F.xxhash64("line").alias("h"), place.alias("first"), "line").join(likely, ["h", "first"])
+        lines.where(F.col("n") >= LEAST_WORDS).select(F.xxhash64("line").alias("h"), place.alias("first"), "line").join(likely, ["h", "first"])
         .groupBy("h", "first").agg(F.first("line").alias("line"))
         .select("h", "first", F.split("line", " ").alias("words"), F.xxhash64(codes).alias("whole"), let(codes, _variants).alias("variants")))
     variants = words.select("h", "first", F.posexplode("variants").alias("i", "variant"))

@@ -134,12 +134,19 @@ def test_line_dedup_matches_all_pairs(docs, rows, spark):
              "two three four five six", "six five four three two one", "short line", "short line", "", "one  two three four five"]
     frame = spark.createDataFrame([(k, line + "\ncommon", "x") for k, line in enumerate(lines)] + [(None, None, "x")], "doc_id long, text string, line string")
     found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(frame).collect()}
-    gone = {1, 2, 3, 4}
-    assert found == {None: None} | {k: "common" if k in gone else line + "\ncommon" for k, line in enumerate(lines)}
+    gone = {1, 2, 3, 4, 7}
+    assert found == {None: None, 0: lines[0] + "\ncommon"} | {k: "" if k in gone else line for k, line in enumerate(lines) if k}
     cleaned = line_dedup.deduplicated_lines(docs)
     assert cleaned.count() == len(rows)
 
 
+def test_exact_copies_of_lines_go_whatever_their_words(spark):
+    texts = ["Les.\n\n这一行没有空格\na\tb\tc\td\te\tf\none two three", "new\n\n这一行没有空格\n \t\na\tb\tc\td\te\tf\nLes.\none two four\n \t"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.n_removed, row.text) for row in line_dedup.deduplicated_lines(frame).collect()}
+    assert found == {0: (0, texts[0]), 1: (3, "new\n\n \t\none two four\n \t")}
+
+
 def test_chunks_find_shifted_passages(spark):
     rng = random.Random(3)
     passage = _prose(rng, 90)
