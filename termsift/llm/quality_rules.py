@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.llm.columns import let, total
-from termsift.session import reliable_checkpoint
+from termsift.session import is_bounded, reliable_checkpoint
 
 SPACE, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 WINDOW = 5
@@ -20,8 +20,11 @@ SYMBOLS = 2
 #: Frequent short words of English, German, French and Spanish.
 COMMON_WORDS = ("the of and to in is that was der die und den von zu das mit "
                 "le la les et du une que est el los las un por con para de").split()
-#: A language is compared with if it has this share of all words, so there are at most a hundred.
+#: All texts are compared with a language that has this share of all words, so there are at most
+#: a hundred; those of a smaller language are compared with their own one besides.
 LEAST_LANGUAGE_SHARE = 0.01
+#: Smaller languages that are sent to all tasks; more are joined by a shuffle.
+BROADCAST_LANGUAGES = 10_000
 #: Greatest Jensen-Shannon distances from the nearest language, for characters and for words,
 #: each with the fewest words of a text whose histogram is large enough to judge by.
 MOST_DISTANT = {"classes": (0.29, 40), "common": (0.24, 100)}
@@ -80,19 +83,26 @@ def with_text_counts(docs: DataFrame, histograms_only: bool = False, text_col: s
         "_text", "_words", "_hashes", "_common", "_chars", "_classes", "_lines", "_windows", "_bins")
 
 
-def language_references(counted: DataFrame, lang_col: str = "lang") -> list[dict[str, list[float]]]:
-    """Histograms of all texts of each language with its share of the corpus, as fractions."""
+def language_references(counted: DataFrame, lang_col: str = "lang") -> tuple[list[dict[str, list[float]]], DataFrame]:
+    """Histograms of all texts of each language, as fractions: a list of the large languages', and ``(_lang, _own)`` of the others."""
     sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
-    summed = [F.sum(F.col("_counts")[kind][k].cast("double")).alias(f"{kind}{k}") for kind, n in sizes.items() for k in range(n)]
-    rows = (counted.groupBy(F.col(lang_col).alias("_lang")).agg(F.sum(F.col("_counts")["n_words"]).alias("_n"), *summed)
-            .withColumn("_all", F.sum("_n").over(Window.partitionBy(F.lit(0))))
-            .where((F.col("_n") > 0) & (F.col("_n") >= F.col("_all") * LEAST_LANGUAGE_SHARE) & F.col("_lang").isNotNull())
-            .orderBy("_lang").collect())
-    return [{kind: [row[f"{kind}{k}"] / sum(row[f"{kind}{i}"] for i in range(n)) for k in range(n)]
-             for kind, n in sizes.items()} for row in rows]
-
-
-def divergence(counts: Column, reference: list[float]) -> Column:
+    counts = F.col("_counts")
+    summed = [F.sum(counts[kind][k].cast("double")).alias(f"{kind}{k}") for kind, n in sizes.items() for k in range(n)]
+    summed += [F.sum(total(counts[kind]).cast("double")).alias(f"{kind}_all") for kind in sizes]
+    own = F.struct(*[F.array(*[F.col(f"{kind}{k}") / F.greatest(F.col(f"{kind}_all"), F.lit(1.0)) for k in range(n)]).alias(kind)
+                     for kind, n in sizes.items()])
+    stored = reliable_checkpoint(
+        counted.groupBy(F.col(lang_col).alias("_lang")).agg(F.sum(counts["n_words"]).alias("_n"), *summed)
+        .withColumn("_all", F.sum("_n").over(Window.partitionBy(F.lit(0))))
+        .where((F.col("_n") > 0) & F.col("_lang").isNotNull())
+        .select("_lang", (F.col("_n") >= F.col("_all") * LEAST_LANGUAGE_SHARE).alias("_large"), own.alias("_own")))
+    others = stored.where(~F.col("_large")).select("_lang", "_own")
+    if is_bounded(others, BROADCAST_LANGUAGES):
+        others = F.broadcast(others)
+    return [row["_own"].asDict() for row in stored.where("_large").orderBy("_lang").collect()], others
+
+
+def divergence(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance, 0 to 1, of a histogram from a reference."""
     def part(p: Column, q: Column) -> Column:
         middle = (p + q) / 2
@@ -100,36 +110,49 @@ def divergence(counts: Column, reference: list[float]) -> Column:
         return term(p) + term(q)
 
     def distance(size: Column) -> Column:
-        parts = F.zip_with(counts, F.array(*map(F.lit, reference)), lambda n, q: part(n / size, q))
+        parts = F.zip_with(counts, reference, lambda n, q: part(n / size, q))
         return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
     return let(F.greatest(total(counts), F.lit(1)).cast("double"), distance)
 
 
 def verdict(references: list[dict[str, list[float]]]) -> tuple[Column, Column]:
-    """Whether a text with ``_counts`` fails the basic rules, and whether it stays.
+    """Whether a text with ``_counts`` and ``_own`` fails the basic rules, and whether it stays.
 
     It fails with fewer than ten words or with over a fifth of them in repeated
-    five-word windows. It stays if it doesn't fail and some language's histograms of
-    characters and of words are both near its own. A histogram of too short a text
-    counts as near, and so does every one in a corpus without languages.
+    five-word windows. It stays if it doesn't fail and its histograms of characters and
+    of words are both near those of a large language or of its own one. A histogram of
+    too short a text counts as near, and so does every one that has nothing to be
+    compared with.
     """
-    counts = F.col("_counts")
+    counts, own = F.col("_counts"), F.col("_own")
     failed = (counts["n_words"] < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
-    near = [reduce(Column.__and__, [(counts["n_words"] < least) | (divergence(counts[kind], reference[kind]) <= most)
-                                    for kind, (most, least) in MOST_DISTANT.items()]) for reference in references]
-    return failed, ~failed & (reduce(Column.__or__, near) if near else F.lit(True))
+
+    def near(reference: dict[str, Column]) -> Column:
+        return reduce(Column.__and__, [(counts["n_words"] < least) | (divergence(counts[kind], reference[kind]) <= most)
+                                       for kind, (most, least) in MOST_DISTANT.items()])
+
+    large = [near({kind: F.array(*map(F.lit, shares)) for kind, shares in reference.items()}) for reference in references]
+    of_own = F.when(own.isNotNull(), near({kind: own[kind] for kind in MOST_DISTANT})).otherwise(F.lit(not references))
+    return failed, ~failed & reduce(Column.__or__, [*large, of_own])
+
+
+def _with_own(counted: DataFrame, others: DataFrame) -> DataFrame:
+    """``counted`` with the histograms of each text's language in ``_own``, null for large languages."""
+    return counted.join(others, counted["lang"] == others["_lang"], "left").drop("_lang")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``."""
     counted = reliable_checkpoint(with_text_counts(docs.select("doc_id", "text", "lang")).drop("text"))
-    failed, kept = verdict(language_references(counted))
-    return counted.select("doc_id", *[F.col("_counts")[name].alias(name) for name in (
+    references, others = language_references(counted)
+    failed, kept = verdict(references)
+    return _with_own(counted, others).select("doc_id", *[F.col("_counts")[name].alias(name) for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], failed.alias("base_failed"), kept.alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, without the texts that the rules reject."""
-    _, kept = verdict(language_references(with_text_counts(docs.select("text", "lang"), histograms_only=True)))
-    return with_text_counts(docs).where(kept).drop("_counts")
+    references, others = language_references(with_text_counts(docs.select("text", "lang"), histograms_only=True))
+    _, kept = verdict(references)
+    return _with_own(with_text_counts(docs), others).where(kept).drop("_counts", "_own")

@@ -178,6 +178,20 @@ def test_quality_rule_counts(spark, rows, docs):
     assert quality_rules.drop_low_quality(frame).columns == frame.columns
 
 
+def test_texts_of_small_languages_are_held_against_their_own(spark):
+    rng = random.Random(4)
+
+    def text(words):
+        return " ".join(rng.choice(words) + rng.choice(["", "", "", "."]) for _ in range(150))
+
+    large, small = ["the", "of", "and", *(f"w{chr(k)}rd" for k in range(97, 120))], ["λόγος", "και", "το", "νερό", "ήλιος", "θάλασσα", "γη"]
+    rows = [(k, text(large), "en") for k in range(400)] + [(k, text(small), "el") for k in range(400, 403)] + [(403, text(small), "en"), (404, text(small), None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = set(range(403))
+    assert {row.doc_id for row in quality_rules.quality_report(frame).collect() if row.kept} == kept
+    assert {row.doc_id for row in quality_rules.drop_low_quality(frame).collect()} == kept
+
+
 def test_decontamination_finds_edited_items_alone(spark):
     rng = random.Random(2)
     items = [(k, _prose(rng, 30)) for k in range(20)] + [(20, "too short"), (21, None), (None, "x")]
