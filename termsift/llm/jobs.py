@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsift.llm import (chunk_dedup, decontaminate, line_dedup, packing, quality_model, quality_rules,
-                          simhash, suffix_dedup, token_files, warc)
+from termsift.llm import (chunk_dedup, decontaminate, lexical_search, license_scan, line_dedup, packing, quality_model,
+                          quality_rules, simhash, suffix_dedup, token_files, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line equals or nearly equals."""
     return line_dedup.deduplicated_lines(_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document carries, by phrases and by whole notices."""
+    return license_scan.license_report(_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
