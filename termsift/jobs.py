@@ -499,6 +499,12 @@ def relevant_posts_daily(spark: SparkSession, d: str) -> DataFrame:
     return daily(merged_posts(spark, d), _naive_bayes(spark, d))
 
 
+def outbreak_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    """Spatial scan of each day's posts for places with more relevant posts than expected."""
+    from termsift.plans.monitor import outbreak_hotspots as hotspots
+    return hotspots(merged_posts(spark, d), _naive_bayes(spark, d))
+
+
 def approx_distinct_terms_per_day(spark: SparkSession, d: str) -> DataFrame:
     from termsift.plans.monitor import approx_distinct_terms_per_day as est
     return est(merged_posts(spark, d))
@@ -555,7 +561,8 @@ def train_logistic_regression(spark: SparkSession, d: str, reg_param: float = 0.
 
 
 def morphological_tokenize(spark: SparkSession, d: str) -> DataFrame:
-    """Training posts split into morphemes: particles and endings apart from noun stems."""
+    """Training posts split into the morphemes of the dictionary, particles and endings apart from nouns."""
     from termsift.operators.morphology import morphemes
     cleaned = ops.clean_text(_train_corpus(spark, d)).select("doc_id", "clean")
-    return morphemes(cleaned, table(spark, d, "tagger_lexicon")).select("doc_id", "morphemes")
+    return morphemes(cleaned, table(spark, d, "morpheme_dictionary"), table(spark, d, "connection_costs"),
+                     table(spark, d, "tagger_lexicon")).select("doc_id", "morphemes")

@@ -198,15 +198,23 @@ def _current_days(spark: SparkSession, target: str) -> DataFrame | None:
     return latest
 
 
-def current_posts(spark: SparkSession, target: str) -> DataFrame | None:
-    """The merged posts table: for every day, the rows of its latest committed version."""
+def current_posts(spark: SparkSession, target: str, only: DataFrame | None = None) -> DataFrame | None:
+    """The merged posts table: for every day, the rows of its latest committed version.
+
+    Posts without a date count as a day of their own.  ``only`` names the days to read, if not all.
+    """
     days = _current_days(spark, target)
     if days is None or days.limit(1).count() == 0:
         return None
+    if only is not None:
+        days = days.join(only.select(F.col("createdAt").alias("_day")), F.col("createdAt").eqNullSafe(F.col("_day")), "left_semi")
     rows = spark.read.parquet(f"{target}/days")
-    # Both keys are partition columns, so the join prunes the folders it reads.
-    picked = rows.join(F.broadcast(days) if is_bounded(days, MAX_BROADCAST_FILES) else days,
-                       ["createdAt", "batch_id"], "left_semi")
+    # Both keys are partition columns, so the joins prune the folders they read.
+    dated = rows.join(F.broadcast(days) if is_bounded(days, MAX_BROADCAST_FILES) else days,
+                      ["createdAt", "batch_id"], "left_semi")
+    undated = rows.where("createdAt is null").join(
+        F.broadcast(days.where("createdAt is null").select("batch_id")), "batch_id", "left_semi")
+    picked = dated.select(*rows.columns).unionByName(undated)
     return picked.select("tweetid", "createdAt", "text", "document", "latitude", "longitude", "n_seen")
 
 
@@ -231,9 +239,7 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
         ids = new.select("tweetid").distinct()
         where_known = base.select("tweetid", "createdAt").join(ids, "tweetid", "left_semi")
         touched = new.select("createdAt").union(where_known.select("createdAt")).distinct()
-        existing = base.join(F.broadcast(touched) if is_bounded(touched, MAX_BROADCAST_FILES) else touched,
-                             "createdAt", "left_semi")
-        parts = parts.unionByName(existing)
+        parts = parts.unionByName(current_posts(spark, target, touched))
     batch_id = uuid.uuid4().hex
     merged = merge_by_post(parts).persist()
     by_day(merged).write.mode("overwrite").partitionBy("createdAt") \

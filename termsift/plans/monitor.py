@@ -8,7 +8,7 @@ bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
@@ -67,6 +67,39 @@ def relevant_posts_daily(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:
     return daily.withColumn("share", F.col("n_relevant") / F.col("n_posts"))
 
 
+def _log_likelihood(c: Column, n: Column) -> Column:
+    """c ln(c/n) + (n-c) ln((n-c)/n), with 0 ln 0 = 0."""
+    part = lambda k: F.when(k > 0, k * F.log(k / n)).otherwise(0.0)
+    return part(c) + part(n - c)
+
+
+def outbreak_hotspots(posts: DataFrame, model: NaiveBayesModel, cells_per_degree: int = 4) -> DataFrame:
+    """(day, cell_y, cell_x, n_posts, n_relevant, score) of every grid cell with posts on a day.
+
+    Counts are those of the cell and the eight around it.  The score is the
+    log-likelihood ratio of a higher share of relevant posts there than
+    elsewhere on that day, 0 if the share isn't higher.  Posts without valid
+    coordinates are left out; undated posts form a day of their own.  Posts are
+    counted by cell first, so only cells are shuffled again.
+    """
+    placed = posts.where("latitude between -90 and 90 and longitude between -180 and 180")
+    scored = classify(post_terms(placed), model)
+    grid = [F.floor(F.col(c) * cells_per_degree).cast("int") for c in ("latitude", "longitude")]
+    cells = scored.groupBy(F.col("createdAt").alias("day"), grid[0].alias("y"), grid[1].alias("x")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("predicted") == "p").alias("c"))
+    day = Window.partitionBy("day")
+    totals = cells.withColumns({"all_n": F.sum("n").over(day), "all_c": F.sum("c").over(day)})
+    steps = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    around = totals.withColumn("step", F.explode(steps)).groupBy(
+        "day", (F.col("y") + F.col("step.y")).alias("cell_y"), (F.col("x") + F.col("step.x")).alias("cell_x"), "all_n", "all_c").agg(
+        F.sum("n").alias("n_posts"), F.sum("c").alias("n_relevant"),
+        F.max((F.col("step.y") == 0) & (F.col("step.x") == 0)).alias("has_posts"))
+    n, c, all_n, all_c = (F.col(k) for k in ("n_posts", "n_relevant", "all_n", "all_c"))
+    ratio = _log_likelihood(c, n) + _log_likelihood(all_c - c, all_n - n) - _log_likelihood(all_c, all_n)
+    score = F.when(c * all_n > all_c * n, F.round(ratio, 6)).otherwise(0.0)
+    return around.where("has_posts").select("day", "cell_y", "cell_x", "n_posts", "n_relevant", score.alias("score"))
+
+
 def duplicate_post_report(rows: DataFrame) -> DataFrame:
     """(tweetid, n_rows, n_files, n_texts) for posts accepted more than once."""
     report = rows.groupBy("tweetid").agg(

@@ -95,6 +95,16 @@ def _stored_posts(spark: SparkSession, output: str):
         raise
 
 
+def _ids_of_days(stored: DataFrame, batch: DataFrame, day: str, batch_id: int) -> DataFrame:
+    """Ids that earlier micro-batches stored on the days of ``batch``, or without a day.
+
+    ``day`` and ``batch_id`` are partition columns, so only those folders are read.
+    """
+    earlier = stored.where(F.col("batch_id") != batch_id)
+    same_day = earlier.join(batch.select(day).distinct(), day, "left_semi")
+    return same_day.select("tweetid").union(earlier.where(F.col(day).isNull()).select("tweetid")).distinct()
+
+
 def ingest_json_stream(spark: SparkSession, landing: str, rules: TextRules, output: str,
                        rejects: str, checkpoint: str, tz: str = DEFAULT_TZ,
                        available_now: bool = True):
@@ -107,9 +117,6 @@ def ingest_json_stream(spark: SparkSession, landing: str, rules: TextRules, outp
     Each batch writes under its own id, so a replayed batch overwrites
     itself instead of adding rows.
     """
-    from termsift.functions.dates import local_date_of_epoch_ms
-    from termsift.session import collect_bounded
-
     def save(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         P.json_line_rejects(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
@@ -118,13 +125,9 @@ def ingest_json_stream(spark: SparkSession, landing: str, rules: TextRules, outp
             F.min(F.struct("file_name", "line_no", "createdAt", "text")).alias("_f"))
         first = first.select("tweetid", F.col("_f.file_name").alias("first_file"),
                              "_f.createdAt", "_f.text").persist()
-        days = [r["createdAt"] for r in collect_bounded(first.select("createdAt").distinct(),
-                                                        100_000, "days of one micro-batch")]
         stored = _stored_posts(spark, output)
-        if stored is not None and days:
-            seen = stored.where(F.col("createdAt").isin(days) & (F.col("batch_id") != batch_id)) \
-                .select("tweetid").distinct()
-            first = first.join(seen, "tweetid", "left_anti")
+        if stored is not None:
+            first = first.join(_ids_of_days(stored, first, "createdAt", batch_id), "tweetid", "left_anti")
         docs = terms_of_texts(first, rules, key=None)
         out = docs.select("tweetid", "createdAt", "text", T.encode("terms").alias("document"),
                           "first_file")

@@ -22,6 +22,8 @@ RAW_TABLES = {
     "word_lists": "stop list and compound dictionary files (list_name, line_no, line)",
     "tagger_lexicon": "part-of-speech overrides (surface, tag)",
     "vocab_lines": "saved vocabulary files (file_name, line_no, line)",
+    "morpheme_dictionary": "morphemes with tag, context ids and cost (surface, tag, left_id, right_id, cost)",
+    "connection_costs": "cost of two neighbouring morphemes by context id (right_id, left_id, cost)",
 }
 
 
