@@ -248,6 +248,18 @@ def weighted_training_matrix(spark: SparkSession, d: str) -> DataFrame:
     return fit(training_docs(spark, d), out_dir=out).matrix
 
 
+def full_vocabulary_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Sparse matrix of train.txt over every term; the vocabulary and the matrix are written."""
+    from termsift.plans.training import full_vocabulary_matrix as fit
+    return fit(training_docs(spark, d), scratch_path(spark, "full_vocabulary_matrix"))
+
+
+def tune_feature_selection(spark: SparkSession, d: str) -> DataFrame:
+    """Quality of the classifier for each first-stage method and vocabulary size, by cross-validation."""
+    from termsift.plans.tuning import tune_feature_selection as tune
+    return tune(training_docs(spark, d))
+
+
 def heldout_matrix(spark: SparkSession, d: str) -> DataFrame:
     """Binary matrix of heldout.txt over the saved 200-term vocabulary."""
     from termsift.plans.training import apply_vocabulary

@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from termsift.functions import text as T
 from termsift.functions.stats import information_gain as ig_expr
-from termsift.session import collect_bounded, is_bounded
+from termsift.session import collect_bounded, is_bounded, reliable_checkpoint
 
 POSITIVE = "p"
 NEGATIVE = "n"
 MAX_BROADCAST_CANDIDATES = 2_000_000
-MAX_CANDIDATE_LENGTHS = 1_000
 
 
 @dataclass(frozen=True)
@@ -68,16 +67,16 @@ def _substring_rows(docs: DataFrame, lengths: list[int], across_terms: bool, lab
                        F.col(label).alias("_label"), src.alias("_src"))
     words = T.explode_values(base, "_src", "_w", "_doc", "_label")
     sized = words.select("_doc", "_label", "_w",
-                         F.explode(F.array(*[F.lit(k) for k in lengths if k > 0])).alias("_k"))
+                         F.explode(F.lit([k for k in lengths if k > 0]).cast("array<int>")).alias("_k"))
     sized = sized.where(F.length("_w") >= F.col("_k"))
     starts = sized.select("_doc", "_label", "_w", "_k",
                           F.explode(F.sequence(F.lit(1), F.length("_w") - F.col("_k") + 1)).alias("_i"))
     return starts.select("_doc", "_label", F.expr("substring(_w, _i, _k)").alias("term"))
 
 
-def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substring",
-                    label: str = "label", terms: str = "terms") -> DataFrame:
-    """(term, a, b) for candidates present in at least one document."""
+def presence_hits(docs: DataFrame, candidates: DataFrame, match: str = "substring",
+                  label: str = "label", terms: str = "terms") -> DataFrame:
+    """(term, _label) for each document and candidate present in it; ``label`` may be any column of the documents."""
     cands = candidates.select("term").distinct()
     if is_bounded(cands, MAX_BROADCAST_CANDIDATES):
         cands = F.broadcast(cands)
@@ -90,11 +89,8 @@ def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substr
             F.collect_set(F.length("term")).alias("lengths"),
             F.max(F.instr("term", " ") > 0).alias("spaces")).first()
         lengths = sorted(stats["lengths"] or [])
-        if len(lengths) > MAX_CANDIDATE_LENGTHS:
-            raise ValueError("too many distinct candidate lengths for substring matching")
         if not lengths:
-            return candidates.select("term", F.lit(0).cast("bigint").alias("a"),
-                                     F.lit(0).cast("bigint").alias("b")).limit(0)
+            return candidates.select("term").crossJoin(docs.select(F.col(label).alias("_label")).limit(0))
         found = _substring_rows(docs, lengths, bool(stats["spaces"]), label, terms)
         # A document counts once per candidate however often the substring occurs.
         hits = found.join(cands, "term").select("term", "_doc", "_label").distinct()
@@ -104,11 +100,21 @@ def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substr
             hits = hits.unionByName(empty.join(cands, "term"))
     else:
         raise ValueError(f"unknown match rule {match!r}; use 'substring' or 'exact'")
+    return hits.select("term", "_label")
+
+
+def _by_class(hits: DataFrame) -> DataFrame:
     return hits.groupBy("term").agg(
         F.count_if(F.col("_label") == POSITIVE).cast("bigint").alias("a"),
         F.count_if(F.col("_label") != POSITIVE).cast("bigint").alias("b"))
 
 
+def presence_counts(docs: DataFrame, candidates: DataFrame, match: str = "substring",
+                    label: str = "label", terms: str = "terms") -> DataFrame:
+    """(term, a, b) for candidates present in at least one document."""
+    return _by_class(presence_hits(docs, candidates, match, label, terms))
+
+
 def term_contingency(docs: DataFrame, candidates: DataFrame, totals: ClassTotals,
                      match: str = "substring", label: str = "label",
                      terms: str = "terms") -> DataFrame:
@@ -145,6 +151,33 @@ def exact_contingency_all_terms(docs: DataFrame, totals: ClassTotals, label: str
         (F.lit(totals.n_docs - totals.n_pos) - F.col("b")).cast("bigint").alias("d"))
 
 
+def containments(words: DataFrame) -> DataFrame:
+    """(container, term) for every two distinct words of which one holds the other, and each word with itself."""
+    lengths = words.agg(F.sort_array(F.collect_set(F.length("term")))).first()[0]
+    if not lengths:
+        return words.select(F.col("term").alias("container"), "term")
+    parts = _substring_rows(words.select(F.array("term").alias("terms"), F.col("term").alias("label")),
+                            lengths, False, "label", "terms")
+    return parts.select(F.col("_label").alias("container"), "term").distinct().join(words, "term").select("container", "term")
+
+
+def contingency_all_terms(docs: DataFrame, totals: ClassTotals, label: str = "label",
+                          terms: str = "terms") -> DataFrame:
+    """(term, a, b, c, d) of every distinct term, with substring presence.
+
+    A document holds a term when one of its terms does, and which terms hold which is
+    worked out once on the vocabulary. No text is searched, and terms must not contain spaces.
+    """
+    words = reliable_checkpoint(T.explode_values(docs, terms, "term").distinct())
+    inside = reliable_checkpoint(containments(words))
+    held = T.explode_values(docs.select(F.monotonically_increasing_id().alias("_doc"), F.col(label).alias("_label"),
+                                        F.array_distinct(terms).alias("_t")), "_t", "container", "_doc", "_label")
+    small = is_bounded(inside, MAX_BROADCAST_CANDIDATES)
+    hits = held.join(F.broadcast(inside) if small else inside, "container").select("term", "_doc", "_label").distinct()
+    return _by_class(hits).withColumns({
+        "c": F.lit(totals.n_pos) - F.col("a"), "d": F.lit(totals.n_docs - totals.n_pos) - F.col("b")})
+
+
 def candidate_terms(vocab: DataFrame, max_rows: int) -> list[str]:
     """Terms of a bounded vocabulary table, in rank order."""
     return [r["term"] for r in collect_bounded(vocab.orderBy("rank"), max_rows, "vocabulary")]

@@ -21,13 +21,15 @@ def write_term_lines(docs: DataFrame, path: str, terms: str = "terms",
     docs.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def write_vocabulary(vocab: DataFrame, path: str) -> None:
+def write_vocabulary(vocab: DataFrame, path: str, single_file: bool = True) -> None:
     """Headerless ``term,score`` lines, best first, as a single file.
 
-    A vocabulary is bounded by its k, so one task writes it in rank order.
+    A vocabulary bounded by its k is written by one task in rank order.  One of all terms
+    may be too large for that; without ``single_file`` its part files follow each other in that order.
     """
     lines = vocab.select("rank", F.concat_ws(",", "term", F.col("score").cast("double").cast("string")).alias("value"))
-    lines.coalesce(1).sortWithinPartitions("rank").select("value").write.mode("overwrite").text(path)
+    ordered = lines.coalesce(1).sortWithinPartitions("rank") if single_file else lines.orderBy("rank")
+    ordered.select("value").write.mode("overwrite").text(path)
 
 
 def write_matrix_csv(matrix: DataFrame, vocab: list[str], path: str,
