@@ -288,6 +288,13 @@ def term_combinations(spark: SparkSession, d: str) -> DataFrame:
     return pairs(docs, vocabulary_terms(sel.stage2))
 
 
+def frequent_term_sets(spark: SparkSession, d: str) -> DataFrame:
+    """Sets of two or more words that at least five training documents and half a percent of them share."""
+    from termsift.plans.term_sets import frequent_term_sets as sets
+    corpus = noun_terms(_train_corpus(spark, d), rules_of(spark, d)).select("label", "terms")
+    return sets(corpus.persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def read_term_lines(spark: SparkSession, d: str) -> DataFrame:
     """Write the training term lines, then read them back as documents."""
     from termsift.sources.sinks import write_term_lines

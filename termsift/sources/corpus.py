@@ -6,7 +6,7 @@ folder can be turned into the same shape with :func:`lines_from_text_files`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
@@ -15,24 +15,26 @@ GOOD_LABELS = ("p", "n")
 
 
 def lines_from_text_files(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
-    """Read text files as (file_name, line_no, line) rows.
+    """Read text files as (file_name, line_no, line) rows, large files in several tasks.
 
-    Each file is read whole so that line numbers are exact; this suits the
-    many small files these sources consist of.  ``name_glob`` keeps only
+    Spark cuts files into splits.  A line's number is its place in its split
+    plus the lines of the splits before it in the file, which one small table counts.
+    Lines end at a newline; an empty file has none.  ``name_glob`` keeps only
     files whose name matches it, without descending into subfolders.
     """
-    reader = spark.read.option("recursiveFileLookup", "false")
+    reader = spark.read.option("recursiveFileLookup", "false").option("lineSep", "\n")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    files = reader.text(path, wholetext=True)
-    files = files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                         F.col("value"))
-    # One line per newline-terminated line; an empty file has no lines.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = F.when(F.col("value") != "", F.split(body, "\n", -1))
-    exploded = files.select("file_name", F.posexplode_outer(lines).alias("pos", "line"))
-    return exploded.where(F.col("line").isNotNull()) \
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    sizes = lines.groupBy("path", "split").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    # Both sides cut the files alike; should they ever differ, the job must not go on with lines missing.
+    shift = F.coalesce("shift", F.raise_error(F.lit("the splits of the text files changed during the job")).cast("long"))
+    return lines.join(starts, ["path", "split"], "left").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), (F.col("row") + shift).alias("line_no"), "line")
 
 
 def read_labeled_corpus(lines: DataFrame, file_name: str | None = None) -> DataFrame:

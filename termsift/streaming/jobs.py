@@ -13,11 +13,13 @@ started again with the same checkpoint folder neither loses nor repeats rows.
   with a watermark, so state for closed days is dropped; each micro-batch
   writes the counts it changed and the last value per key is the result.
 * :func:`classify_posts_stream` scores each accepted post with a fixed model.
+* :func:`hourly_posts_stream` keeps which posts each hour had and which of them are relevant;
+  :func:`outbreak_alarms` turns that into alarms at any time, also while the stream runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
@@ -31,6 +33,11 @@ from termsift.sources import posts as P
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 # Copies of a post arrive up to 10 days after it was posted; keep a margin.
 LATE_POSTS = "12 days"
+HOUR_MS = 3_600_000
+# An alarm compares an hour with the week before it.
+WEEK_HOURS = 168
+ALARM_FACTOR = 3
+ALARM_POSTS = 5
 CRAWL_HOUR_PATTERN = r"_([0-9]{10})_"
 
 
@@ -194,3 +201,50 @@ def classify_posts_stream(spark: SparkSession, landing: str, rules: TextRules,
     writer = (scored.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
+
+
+def hourly_posts_stream(spark: SparkSession, landing: str, rules: TextRules, model: NaiveBayesModel,
+                        output: str, checkpoint: str, tz: str = DEFAULT_TZ, available_now: bool = True):
+    """Count each post once, in the hour it was posted, however late or often it arrives.
+
+    The posts seen are stored by day with their hour and relevance, so a batch compares its
+    posts with those days only.  Beside them each batch leaves its counts by hour. A
+    replayed batch replaces what it wrote before.
+    """
+    def save(batch: DataFrame, batch_id: int) -> None:
+        accepted = P.accepted_json_posts(batch, tz, with_user=True)
+        first = accepted.groupBy("tweetid").agg(
+            F.min(F.struct("file_name", "line_no", "createdAt", "epoch_ms", "text")).alias("_f"))
+        first = first.select("tweetid", "_f.createdAt", "_f.epoch_ms", "_f.text").persist()
+        stored = _stored_posts(spark, f"{output}/posts")
+        new = first if stored is None else first.join(_ids_of_days(stored, first, "createdAt", batch_id), "tweetid", "left_anti")
+        hour = F.floor(F.col("epoch_ms") / HOUR_MS).cast("long") * HOUR_MS
+        posts = classify(terms_of_texts(new, rules, key=None), model).select(
+            "tweetid", "createdAt", hour.alias("hour_ms"), (F.col("predicted") == "p").alias("relevant"))
+        path = f"{output}/posts/batch_id={batch_id}"
+        posts.write.mode("overwrite").partitionBy("createdAt").parquet(path)
+        counts = spark.read.schema(posts.schema).parquet(path).groupBy("hour_ms").agg(
+            F.count("*").alias("n_posts"), F.count_if("relevant").alias("n_relevant"))
+        counts.write.mode("overwrite").parquet(f"{output}/hours/batch_id={batch_id}")
+        first.unpersist()
+
+    writer = read_landed_lines(spark, landing).writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def outbreak_alarms(spark: SparkSession, output: str) -> DataFrame:
+    """(hour_ms, n_posts, n_relevant, week_before, alarm) of every hour with posts so far.
+
+    An hour raises an alarm when it has at least ALARM_POSTS relevant posts and ALARM_FACTOR
+    times the hourly mean of the week before.  The first week only serves for
+    comparison.  A late post corrects its own hour and the week that follows.
+    """
+    hours = spark.read.parquet(f"{output}/hours").groupBy("hour_ms").agg(
+        F.sum("n_posts").alias("n_posts"), F.sum("n_relevant").alias("n_relevant"))
+    # One row an hour: few enough to be put in order by one task.
+    order = Window.orderBy("hour_ms")
+    before = F.coalesce(F.sum("n_relevant").over(order.rangeBetween(-WEEK_HOURS * HOUR_MS, -1)), F.lit(0))
+    start = F.min("hour_ms").over(order)
+    alarm = ((F.col("hour_ms") - start >= WEEK_HOURS * HOUR_MS) & (F.col("n_relevant") >= ALARM_POSTS)
+             & (F.col("n_relevant") * WEEK_HOURS >= ALARM_FACTOR * F.col("week_before")))
+    return hours.withColumn("week_before", before).withColumn("alarm", alarm)
