@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions import text as T
 from termsift.functions.stats import information_gain as ig_expr
-from termsift.session import collect_bounded, is_bounded, reliable_checkpoint
+from termsift.session import collect_bounded, is_bounded, reliable_checkpoint, spread
 
 POSITIVE = "p"
 NEGATIVE = "n"
@@ -156,7 +156,7 @@ def containments(words: DataFrame) -> DataFrame:
     lengths = words.agg(F.sort_array(F.collect_set(F.length("term")))).first()[0]
     if not lengths:
         return words.select(F.col("term").alias("container"), "term")
-    parts = _substring_rows(words.select(F.array("term").alias("terms"), F.col("term").alias("label")),
+    parts = _substring_rows(spread(words).select(F.array("term").alias("terms"), F.col("term").alias("label")),
                             lengths, False, "label", "terms")
     return parts.select(F.col("_label").alias("container"), "term").distinct().join(words, "term").select("container", "term")
 
