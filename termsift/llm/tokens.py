@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers, and text bytes that it encodes at a time.
-KNOWN_WORDS = 600_000
+#: New words after which a worker forgets those that it hasn't met since as many before, and text bytes that it encodes at a time.
+KNOWN_WORDS = 500_000
 SLICE_BYTES = 8 << 20
 
 
@@ -29,31 +29,46 @@ class Encoder:
 
     Where a tokenizer drops white space and treats what lies between as separate
     words, each different word of a batch is encoded once and remembered; other
-    tokenizers get the texts whole.
+    tokenizers get the texts whole.  If the tokenizer also ignores case, or parts a comma or full
+    stop from the letters before it, so does the store of known words, which then has fewer to learn.
     """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        ids = [e.ids for e in self._encoded(["a", "b", " a", "b\na  b"])]
-        self.by_word = ids[2] == ids[0] and ids[3] == ids[1] + ids[0] + ids[1]
+        same = lambda text, *parts: self._ids(text) == [i for part in parts for i in self._ids(part)]
+        self.by_word = same(" a", "a") and same("b\na  b", "b", "a", "b")
+        self.folds_case = same("The CAT isn'T OK", "the cat isn't ok")
+        self.parts_marks = all(same(f"{word}{mark}", word, mark) for word in ("a", "Theory", "isn't", "x1y", "éa", "U.S") for mark in ",.")
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> list[int]:
+        return self._encoded([text])[0].ids
 
     def _encoded(self, texts: list[str]):
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _lookup(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > KNOWN_WORDS:
-            self.known = known = {"": b""}
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {"": b""}, self.known
+        known, older = self.known, self.older
         missing = [word for word in words if word not in known]
+        if older:
+            known.update((word, older[word]) for word in missing if word in older)
+            missing = [word for word in missing if word not in known]
         for at in range(0, len(missing), 20_000):
             part = missing[at:at + 20_000]
             known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in self._encoded(part))))
         return [known[word] for word in words]
 
     def _by_word(self, texts: pa.Array, end_id: int) -> list[bytes]:
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self.folds_case:
+            texts = pc.ascii_lower(texts)
+        if self.parts_marks:
+            texts = pc.replace_substring_regex(texts, r"([A-Za-z])([,.]) ", r"\1 \2 ")
+        words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         ids = self._lookup(coded.dictionary.to_pylist())
         ids.append(np.array([end_id], "<u4").tobytes())
