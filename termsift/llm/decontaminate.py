@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 MAX_EDITS = 0.2
-#: Items with fewer words recur by chance and are not searched for.
-LEAST_WORDS = 8
+#: Items with fewer words stand in texts of all kinds and are not searched for.
+LEAST_WORDS = 3
 #: Independent embeddings, sampled tables of each, and sampled places per table.
 WALKS, TABLES, PLACES = 4, 10, 3
 #: Text bytes of the items that a task holds at once; more items are searched in turns.
@@ -203,8 +203,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MA
     replaced to find it in the text; case and white space don't count. Windows of an
     item's size are embedded so that edits become few differing places, looked up by
     sampled places in several tables, and checked by their exact distance. Null and
-    empty texts hold nothing, nor do items without id or with fewer than eight words
-    match. Documents that repeat an id are searched separately.
+    empty texts hold nothing, nor do items without id or with fewer than three words
+    match; items with three or four must stand in the text as they are. Documents that repeat an id are searched separately.
     """
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     out = None

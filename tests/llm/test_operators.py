@@ -206,6 +206,17 @@ def test_decontamination_finds_edited_items_alone(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_decontamination_finds_short_items(spark):
+    """Made-up items of three to seven words, whole and with a word too many of them changed."""
+    rng = random.Random(7)
+    items = [(size, _prose(rng, size)) for size in range(3, 8)]
+    texts = [(size, f"{_prose(rng, 20)} {text.title()}\n{_prose(rng, 20)}") for size, text in items]
+    texts += [(10 + size, _prose(rng, 20) + " " + " ".join(["other", *text.split()[1:-1], "word"])) for size, text in items]
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_id, row.edits) for row in found.collect()) == [(size, size, 0) for size in range(3, 8)]
+
+
 @pytest.fixture(scope="module")
 def token_ids(rows):
     tokenizer = Tokenizer.from_str(tokenizer_spec())
