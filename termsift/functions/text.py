@@ -7,7 +7,9 @@ on the executors with no Python in the row path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # An http link: a host of one to four dot-separated labels, or an empty host, or
@@ -26,6 +28,8 @@ DIGITS_PATTERN = r"^\p{Nd}+$"
 NOUN_TAGS = ("NNG", "NNP", "NNB", "NR", "NP", "SL")
 NOUN_TAG_PATTERN = "|".join(NOUN_TAGS)
 MIN_TERM_LENGTH = 2
+# Longer word lists are broadcast instead of written into the expression.
+MAX_INLINE_WORDS = 20_000
 
 
 def _col(c) -> Column:
@@ -61,10 +65,33 @@ def keep_nouns(tokens) -> Column:
     return F.transform(kept, lambda t: t["surface"])
 
 
+def _listed_udf(words: list[str]):
+    """An Arrow UDF that tells which strings of an array are among ``words``, which are broadcast."""
+    shared = SparkSession.active().sparkContext.broadcast(words)
+    kept: dict = {}
+
+    @F.arrow_udf("array<boolean>")
+    def listed(strings: pa.Array) -> pa.Array:
+        if not kept:
+            kept["words"] = pa.array(shared.value, pa.string())
+        found = pc.is_in(strings.flatten(), value_set=kept["words"])
+        return pa.ListArray.from_arrays(pc.subtract(strings.offsets, strings.offsets[0]), found, mask=strings.is_null())
+
+    return listed
+
+
+def only_listed(items, strings, words: list[str], listed: bool = True) -> Column:
+    """Elements of ``items`` whose string at the same place of ``strings`` is among ``words``, or isn't; for long lists."""
+    return F.filter(F.zip_with(_col(items), _listed_udf(words)(_col(strings)), lambda x, found: F.when(found == listed, x)),
+                    lambda x: x.isNotNull())
+
+
 def drop_words(terms, words: list[str]) -> Column:
     """Drop elements exactly equal to any of ``words``; order and repeats stay."""
     if not words:
         return _col(terms)
+    if len(words) > MAX_INLINE_WORDS:
+        return only_listed(terms, terms, words, listed=False)
     return F.filter(_col(terms), lambda t: ~t.isin(words))
 
 

@@ -421,17 +421,16 @@ def index_domain_terms(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN
     return spark.read.parquet(target).select("tweetid", "keyword")
 
 
-def reindex_domain_upsert(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN) -> DataFrame:
-    """Stored term lists where every post of the topic has exactly its current list."""
+def reindex_domain_upsert(spark: SparkSession, d: str, domain: int = DEFAULT_DOMAIN,
+                          target: str | None = None) -> DataFrame:
+    """Merge the current term list of every post of the topic into the term table at ``target``.
+
+    A new table begins with the stored term lists.
+    """
     from termsift.plans import ingest as IN
-    fresh = IN.domain_term_rows(table(spark, d, "marked_posts"), rules_of(spark, d), domain) \
-        .groupBy("tweetid").agg(F.min("keyword").alias("keyword"))
+    fresh = IN.domain_term_rows(table(spark, d, "marked_posts"), rules_of(spark, d), domain)
     stored = table(spark, d, "stored_terms").select("tweetid", "keyword")
-    kept = stored.join(fresh.select("tweetid"), "tweetid", "left_anti")
-    merged = kept.unionByName(fresh)
-    target = scratch_path(spark, "stored_terms_reindexed")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return IN.upsert_terms(spark, fresh, target or scratch_path(spark, "stored_terms_reindexed"), stored)
 
 
 def _accepted_rows(spark: SparkSession, d: str) -> DataFrame:

@@ -180,8 +180,11 @@ def merge_compounds(docs: DataFrame, words: list[str], n: int = 2, terms_col: st
                                           lambda i: F.slice(t, i, n)))
                .when(m > 0, F.array(t))
                .otherwise(F.array().cast("array<array<string>>")))
-    staged = staged.withColumn(
-        "_matched", F.filter(windows, lambda w: F.array_join(w, "").isin(words)))
+    if len(words) > T.MAX_INLINE_WORDS:
+        staged = staged.withColumn("_windows", windows).withColumn("_joined", F.transform("_windows", lambda w: F.array_join(w, "")))
+        staged = staged.withColumn("_matched", T.only_listed("_windows", "_joined", words)).drop("_windows", "_joined")
+    else:
+        staged = staged.withColumn("_matched", F.filter(windows, lambda w: F.array_join(w, "").isin(words)))
     staged = staged.withColumn("_parts", F.flatten("_matched"))
     parts = F.col("_parts")
     survivors = F.filter(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
@@ -26,6 +26,8 @@ from termsift.sources import posts as P
 
 POST_COLUMNS = ("tweetid", "createdAt", "text", "document", "latitude", "longitude")
 MAX_BROADCAST_FILES = 1_000_000
+# Parts of the index from post ids to days; a merge reads those of its posts.
+ID_BUCKETS = 256
 
 
 def _with_document(posts: DataFrame, rules: TextRules) -> DataFrame:
@@ -72,6 +74,23 @@ def domain_term_rows(marked_posts: DataFrame, rules: TextRules, domain: int) ->
     return docs.select("tweetid", T.encode("terms").alias("keyword"))
 
 
+def upsert_terms(spark: SparkSession, fresh: DataFrame, target: str, start: DataFrame | None = None) -> DataFrame:
+    """Give every post of ``fresh`` (tweetid, keyword) one row in the term table at ``target``, its new list.
+
+    All other rows stay, repeats included.  The first call begins the table with the rows of
+    ``start``.  The new table lies beside the old one and counts once the ledger names it, so a stopped run
+    changes nothing, and readers of the old table are not disturbed.
+    """
+    done = loaded_files(spark, target, with_version=True).orderBy(F.col("version").desc()).first()
+    stored = spark.read.parquet(f"{target}/terms/batch_id={done['batch_id']}") if done else start
+    one = fresh.groupBy("tweetid").agg(F.min("keyword").alias("keyword"))
+    kept = stored.join(one.select("tweetid"), "tweetid", "left_anti") if stored is not None else one.limit(0)
+    batch_id = uuid.uuid4().hex
+    kept.select("tweetid", "keyword").unionByName(one).write.parquet(f"{target}/terms/batch_id={batch_id}")
+    commit_batch(spark.createDataFrame([(f"terms of {batch_id}",)], "file_name string"), target, batch_id)
+    return spark.read.parquet(f"{target}/terms/batch_id={batch_id}")
+
+
 # ------------------------------------------------------------- incremental
 
 def _ledger_path(target: str) -> str:
@@ -218,12 +237,31 @@ def current_posts(spark: SparkSession, target: str, only: DataFrame | None = Non
     return picked.select("tweetid", "createdAt", "text", "document", "latitude", "longitude", "n_seen")
 
 
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("tweetid"), F.lit(ID_BUCKETS)).cast("int")
+
+
+def stored_days(spark: SparkSession, target: str, ids: DataFrame) -> DataFrame:
+    """Days under which the merged table holds any of the posts ``ids`` (tweetid).
+
+    An index beside the table keeps every post's day in buckets of post ids. Only the buckets of
+    ``ids`` are read, of which there are at most ID_BUCKETS.
+    """
+    buckets = [r[0] for r in ids.select(_id_bucket()).distinct().collect()]
+    versions = loaded_files(spark, target, with_version=True).select("batch_id", "version").distinct()
+    index = spark.read.schema("tweetid bigint, createdAt date, batch_id string, bucket int").parquet(f"{target}/_ids")
+    known = index.where(F.col("bucket").isin(buckets)).join(ids, "tweetid", "left_semi").join(F.broadcast(versions), "batch_id")
+    # The day of the latest merge counts, which may be null.
+    latest = known.groupBy("tweetid").agg(F.max(F.struct("version", "createdAt")).alias("_last"))
+    return latest.select("_last.createdAt").distinct()
+
+
 def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
     """Merge accepted rows (with file_name) into the posts table at ``target`` by tweetid.
 
     The table is partitioned by posting day.  A merge rewrites only the days it
     touches: the days of its new rows and the days where any of its post ids
-    already live (found from the tweetid column alone).  Files already merged
+    already live (see :func:`stored_days`).  Files already merged
     are skipped, so merging the same input again changes nothing; the merged
     days become current when the merge's ledger entry is written.
     """
@@ -233,17 +271,17 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
         return current_posts(spark, target)
     new = rows.join(F.broadcast(files) if is_bounded(files, MAX_BROADCAST_FILES) else files,
                     "file_name", "left_semi").select(*POST_COLUMNS).persist()
-    base = current_posts(spark, target)
     parts = new.withColumn("n_seen", F.lit(1).cast("bigint"))
-    if base is not None:
-        ids = new.select("tweetid").distinct()
-        where_known = base.select("tweetid", "createdAt").join(ids, "tweetid", "left_semi")
-        touched = new.select("createdAt").union(where_known.select("createdAt")).distinct()
+    ids = new.select("tweetid").distinct()
+    if _current_days(spark, target) is not None:
+        touched = new.select("createdAt").union(stored_days(spark, target, ids)).distinct()
         parts = parts.unionByName(current_posts(spark, target, touched))
     batch_id = uuid.uuid4().hex
     merged = merge_by_post(parts).persist()
     by_day(merged).write.mode("overwrite").partitionBy("createdAt") \
         .parquet(f"{target}/days/batch_id={batch_id}")
+    places = merged.join(ids, "tweetid", "left_semi").select("tweetid", "createdAt", _id_bucket().alias("bucket"))
+    places.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/_ids/batch_id={batch_id}")
     # Every day that held one of the merged posts gets the new version, even if it is now empty.
     rewritten = parts.select("createdAt").distinct().withColumn("batch_id", F.lit(batch_id))
     rewritten.write.mode("overwrite").parquet(f"{_days_path(target)}/batch={batch_id}")

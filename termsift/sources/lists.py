@@ -11,8 +11,8 @@ from termsift.session import collect_bounded
 
 STOPWORD_LIST = "stopword"
 COMPOUND_LIST = "keywords"
-# Word lists are inlined into expressions; beyond this size use a join instead.
-MAX_INLINE_WORDS = 20_000
+# Words of one list that travel to every task.
+MAX_LIST_WORDS = 5_000_000
 
 DOMAINS = {1: "baseball", 2: "football", 3: "health"}
 
@@ -25,8 +25,8 @@ def read_word_list(word_lists: DataFrame, list_name: str) -> DataFrame:
 
 
 def word_list_values(word_lists: DataFrame, list_name: str) -> list[str]:
-    """The words of a list as a sorted Python list (bounded, for inlining)."""
-    rows = collect_bounded(read_word_list(word_lists, list_name), MAX_INLINE_WORDS,
+    """The words of a list as a sorted Python list."""
+    rows = collect_bounded(read_word_list(word_lists, list_name), MAX_LIST_WORDS,
                            f"word list {list_name!r}")
     return sorted(r["term"] for r in rows)
 
