@@ -433,15 +433,19 @@ def reindex_domain_upsert(spark: SparkSession, d: str, domain: int = DEFAULT_DOM
     return IN.upsert_terms(spark, fresh, target or scratch_path(spark, "stored_terms_reindexed"), stored)
 
 
-def _accepted_rows(spark: SparkSession, d: str) -> DataFrame:
-    """Accepted rows of both sources with a source-qualified file name."""
+def _accepted_sources(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows of the dumps and of the crawler lines, with source-qualified file names."""
     from termsift.plans import ingest as IN
     rules = rules_of(spark, d)
     dumps = IN.dump_posts(table(spark, d, "dump_lines"), rules)
     tweets = IN.json_posts(table(spark, d, "tweet_json_lines"), rules)
-    both = dumps.withColumn("file_name", F.concat(F.lit("dump/"), "file_name")).unionByName(
-        tweets.withColumn("file_name", F.concat(F.lit("json/"), "file_name")))
-    return both
+    return (dumps.withColumn("file_name", F.concat(F.lit("dump/"), "file_name")),
+            tweets.withColumn("file_name", F.concat(F.lit("json/"), "file_name")))
+
+
+def _accepted_rows(spark: SparkSession, d: str) -> DataFrame:
+    dumps, tweets = _accepted_sources(spark, d)
+    return dumps.unionByName(tweets)
 
 
 def merged_posts(spark: SparkSession, d: str) -> DataFrame:
@@ -459,9 +463,9 @@ def upsert_posts(spark: SparkSession, d: str, target: str | None = None) -> Data
     """
     from termsift.plans import ingest as IN
     target = target or scratch_path(spark, "posts_merged")
-    rows = _accepted_rows(spark, d)
-    IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("dump/")), target)
-    return IN.upsert_posts(spark, rows.where(F.col("file_name").startswith("json/")), target)
+    dumps, tweets = _accepted_sources(spark, d)
+    IN.upsert_posts(spark, dumps, target)
+    return IN.upsert_posts(spark, tweets, target)
 
 
 def load_into_existing_posts(spark: SparkSession, d: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions import text as T
-from termsift.operators.matrix import PRESENT, _vocab_array, with_present_terms
+from termsift.operators.matrix import PRESENT, with_present_terms
 from termsift.session import collect_bounded
 
 POSITIVE_CLASS = "p"
@@ -73,26 +73,23 @@ def train_naive_bayes(docs: DataFrame, vocab: list[str], terms: str = "terms",
     return model
 
 
-def _log_likelihood(model: NaiveBayesModel, c: str) -> Column:
-    present = F.col(PRESENT)
-    lp = F.array(*[F.lit(x) for x in model.log_present[c]]).cast("array<double>")
-    la = F.array(*[F.lit(x) for x in model.log_absent[c]]).cast("array<double>")
-    per_term = F.transform(_vocab_array(model.vocab),
-                           lambda t, i: F.when(F.array_contains(present, t), F.get(lp, i))
-                           .otherwise(F.get(la, i)))
-    return T.using_staged(PRESENT, F.aggregate(per_term, F.lit(model.log_prior[c]),
-                                               lambda acc, x: acc + x))
+def _score(model: NaiveBayesModel) -> Column:
+    """L_p - L_not_p: the score of a document without any term, and what each term present adds to it."""
+    def total(c: str) -> float:
+        return model.log_prior[c] + sum(model.log_absent[c])
+
+    empty = F.lit(total(POSITIVE_CLASS) - total(NEGATIVE_CLASS))
+    if not model.vocab:
+        return empty
+    (lp, la), (np, na) = ((model.log_present[c], model.log_absent[c]) for c in CLASSES)
+    gains = F.create_map(*[F.lit(x) for i, t in enumerate(model.vocab) for x in (t, (lp[i] - la[i]) - (np[i] - na[i]))])
+    return T.using_staged(PRESENT, F.aggregate(PRESENT, empty, lambda score, t: score + F.element_at(gains, t)))
 
 
 def classify(docs: DataFrame, model: NaiveBayesModel, terms: str = "terms") -> DataFrame:
     """Add score = L_p - L_not_p and predicted = 'p' when score > 0 else 'n'."""
-    staged = with_present_terms(docs, model.vocab, terms)
-    staged = staged.withColumn("_lp", _log_likelihood(model, POSITIVE_CLASS)) \
-                   .withColumn("_ln", _log_likelihood(model, NEGATIVE_CLASS))
-    score = F.col("_lp") - F.col("_ln")
-    return (staged.withColumn("score", score)
-            .withColumn("predicted", F.when(F.col("score") > 0, F.lit("p")).otherwise(F.lit("n")))
-            .drop(PRESENT, "_lp", "_ln"))
+    return (with_present_terms(docs, model.vocab, terms).withColumn("score", _score(model))
+            .withColumn("predicted", F.when(F.col("score") > 0, F.lit("p")).otherwise(F.lit("n"))).drop(PRESENT))
 
 
 def evaluate(predictions: DataFrame, label: str = "label") -> DataFrame:

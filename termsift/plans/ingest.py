@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from termsift.functions import text as T
 from termsift.functions.dates import DEFAULT_TZ
 from termsift.plans.terms import TextRules, terms_of_texts
-from termsift.session import is_bounded
+from termsift.session import is_bounded, reliable_checkpoint
 from termsift.sources import posts as P
 
 POST_COLUMNS = ("tweetid", "createdAt", "text", "document", "latitude", "longitude")
 MAX_BROADCAST_FILES = 1_000_000
-# Parts of the index from post ids to days; a merge reads those of its posts.
-ID_BUCKETS = 256
+# Parts of the index from post ids to days; a merge reads those of its posts. Fixed for the life of a table.
+ID_BUCKETS = 64
 
 
 def _with_document(posts: DataFrame, rules: TextRules) -> DataFrame:
@@ -273,8 +273,9 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
                     "file_name", "left_semi").select(*POST_COLUMNS).persist()
     parts = new.withColumn("n_seen", F.lit(1).cast("bigint"))
     ids = new.select("tweetid").distinct()
+    touched = new.select("createdAt")
     if _current_days(spark, target) is not None:
-        touched = new.select("createdAt").union(stored_days(spark, target, ids)).distinct()
+        touched = reliable_checkpoint(touched.union(stored_days(spark, target, ids)).distinct())
         parts = parts.unionByName(current_posts(spark, target, touched))
     batch_id = uuid.uuid4().hex
     merged = merge_by_post(parts).persist()
@@ -283,7 +284,7 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
     places = merged.join(ids, "tweetid", "left_semi").select("tweetid", "createdAt", _id_bucket().alias("bucket"))
     places.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target}/_ids/batch_id={batch_id}")
     # Every day that held one of the merged posts gets the new version, even if it is now empty.
-    rewritten = parts.select("createdAt").distinct().withColumn("batch_id", F.lit(batch_id))
+    rewritten = touched.distinct().withColumn("batch_id", F.lit(batch_id))
     rewritten.write.mode("overwrite").parquet(f"{_days_path(target)}/batch={batch_id}")
     commit_batch(files, target, batch_id)
     merged.unpersist()
