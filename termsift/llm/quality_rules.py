@@ -23,6 +23,8 @@ COMMON_WORDS = ("the of and to in is that was der die und den von zu das mit "
 #: All texts are compared with a language that has this share of all words, so there are at most
 #: a hundred; those of a smaller language are compared with their own one besides.
 LEAST_LANGUAGE_SHARE = 0.01
+#: Documents and words that a language needs, beside the judged document, to be compared with.
+LEAST_REFERENCE = {"docs": 2, "words": 200}
 #: Smaller languages that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_LANGUAGES = 10_000
 #: Greatest Jensen-Shannon distances from the nearest language, for characters and for words,
@@ -84,22 +86,25 @@ def with_text_counts(docs: DataFrame, histograms_only: bool = False, text_col: s
 
 
 def language_references(counted: DataFrame, lang_col: str = "lang") -> tuple[list[dict[str, list[float]]], DataFrame]:
-    """Histograms of all texts of each language, as fractions: a list of the large languages', and ``(_lang, _own)`` of the others."""
+    """Histograms of all texts of each language: a list of the large languages', as fractions, and ``(_lang, _own)`` of the others, as sums.
+
+    Languages with too few documents or words to speak for any text have neither.
+    """
     sizes = {"classes": len(CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
     counts = F.col("_counts")
     summed = [F.sum(counts[kind][k].cast("double")).alias(f"{kind}{k}") for kind, n in sizes.items() for k in range(n)]
-    summed += [F.sum(total(counts[kind]).cast("double")).alias(f"{kind}_all") for kind in sizes]
-    own = F.struct(*[F.array(*[F.col(f"{kind}{k}") / F.greatest(F.col(f"{kind}_all"), F.lit(1.0)) for k in range(n)]).alias(kind)
-                     for kind, n in sizes.items()])
+    own = F.struct(F.col("_docs").alias("docs"), F.col("_n").alias("words"),
+                   *[F.array(*[F.col(f"{kind}{k}") for k in range(n)]).alias(kind) for kind, n in sizes.items()])
     stored = reliable_checkpoint(
-        counted.groupBy(F.col(lang_col).alias("_lang")).agg(F.sum(counts["n_words"]).alias("_n"), *summed)
+        counted.groupBy(F.col(lang_col).alias("_lang")).agg(F.sum(counts["n_words"]).alias("_n"), F.count("*").alias("_docs"), *summed)
         .withColumn("_all", F.sum("_n").over(Window.partitionBy(F.lit(0))))
-        .where((F.col("_n") > 0) & F.col("_lang").isNotNull())
+        .where((F.col("_docs") > LEAST_REFERENCE["docs"]) & (F.col("_n") > LEAST_REFERENCE["words"]) & F.col("_lang").isNotNull())
         .select("_lang", (F.col("_n") >= F.col("_all") * LEAST_LANGUAGE_SHARE).alias("_large"), own.alias("_own")))
     others = stored.where(~F.col("_large")).select("_lang", "_own")
     if is_bounded(others, BROADCAST_LANGUAGES):
         others = F.broadcast(others)
-    return [row["_own"].asDict() for row in stored.where("_large").orderBy("_lang").collect()], others
+    large = [row["_own"] for row in stored.where("_large").orderBy("_lang").collect()]
+    return [{kind: [n / max(sum(own[kind]), 1.0) for n in own[kind]] for kind in sizes} for own in large], others
 
 
 def divergence(counts: Column, reference: Column) -> Column:
@@ -116,14 +121,23 @@ def divergence(counts: Column, reference: Column) -> Column:
     return let(F.greatest(total(counts), F.lit(1)).cast("double"), distance)
 
 
+def _others_shares(all_texts: Column, one_text: Column) -> Column:
+    """Histogram of a language without one of its texts, as fractions."""
+    def shares(left: Column) -> Column:
+        size = F.greatest(F.aggregate(left, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
+        return let(size, lambda n: F.transform(left, lambda x: x / n))
+
+    return let(F.zip_with(all_texts, one_text, lambda a, b: a - b), shares)
+
+
 def verdict(references: list[dict[str, list[float]]]) -> tuple[Column, Column]:
     """Whether a text with ``_counts`` and ``_own`` fails the basic rules, and whether it stays.
 
     It fails with fewer than ten words or with over a fifth of them in repeated
     five-word windows. It stays if it doesn't fail and its histograms of characters and
-    of words are both near those of a large language or of its own one. A histogram of
-    too short a text counts as near, and so does every one that has nothing to be
-    compared with.
+    of words are both near those of a large language, or of the other texts in its own
+    one if these are enough. A histogram of too short a text counts as near, and so does
+    every one if no language of the corpus is large enough to be compared with.
     """
     counts, own = F.col("_counts"), F.col("_own")
     failed = (counts["n_words"] < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED * counts["n_words"])
@@ -133,7 +147,8 @@ def verdict(references: list[dict[str, list[float]]]) -> tuple[Column, Column]:
                                        for kind, (most, least) in MOST_DISTANT.items()])
 
     large = [near({kind: F.array(*map(F.lit, shares)) for kind, shares in reference.items()}) for reference in references]
-    of_own = F.when(own.isNotNull(), near({kind: own[kind] for kind in MOST_DISTANT})).otherwise(F.lit(not references))
+    enough = (own["docs"] > LEAST_REFERENCE["docs"]) & (own["words"] - counts["n_words"] >= LEAST_REFERENCE["words"])
+    of_own = F.when(enough, near({kind: _others_shares(own[kind], counts[kind]) for kind in MOST_DISTANT})).otherwise(F.lit(not references))
     return failed, ~failed & reduce(Column.__or__, [*large, of_own])
 
 
@@ -155,4 +170,5 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, without the texts that the rules reject."""
     references, others = language_references(with_text_counts(docs.select("text", "lang"), histograms_only=True))
     _, kept = verdict(references)
-    return _with_own(with_text_counts(docs), others).where(kept).drop("_counts", "_own")
+    packed = docs.select(F.struct("*").alias("_row"), "text", "lang")
+    return _with_own(with_text_counts(packed), others).where(kept).select("_row.*")

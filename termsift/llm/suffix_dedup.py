@@ -186,7 +186,10 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     array with its common prefixes compares them, a few thousand at a time. A key with more segments than a task may hold has
     its strings compared by digest, which spreads them over the cluster.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+    ids = F.col("doc_id").cast("long").alias("doc_id")
+    # Only documents that share an id need their hashes to be told apart; zeros cost next to nothing in a shuffle.
+    unique = docs.groupBy(ids).count().where("count > 1").isEmpty()
+    texts = docs.select(ids, (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("text_hash"),
                         F.col("text").cast("string").alias("text"))
 
     def joined(found: DataFrame, how: str) -> DataFrame:

@@ -192,6 +192,34 @@ def test_texts_of_small_languages_are_held_against_their_own(spark):
     assert {row.doc_id for row in quality_rules.drop_low_quality(frame).collect()} == kept
 
 
+def test_junk_does_not_vouch_for_itself(spark):
+    """Random signs, made up for the test, go though no other text has their language."""
+    rng = random.Random(8)
+    words = ["the", "of", "and", *(f"w{chr(k)}rd" for k in range(97, 120))]
+    junk = " ".join("".join(rng.choice("0123456789#*$%&|<>") for _ in range(6)) for _ in range(300))
+    rows = [(k, " ".join(rng.choice(words) for _ in range(150)), "en", "mine", k) for k in range(300)]
+    rows += [(300, junk, "xx", "mine", 0), (301, junk[::-1], "en", "mine", 0), (302, None, "xx", "mine", 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, _text string, _counts int")
+    assert {row.doc_id for row in quality_rules.quality_report(frame).collect() if row.kept} == set(range(300))
+    left = quality_rules.drop_low_quality(frame)
+    assert left.columns == frame.columns
+    assert {(row.doc_id, row._text, row._counts) for row in left.collect()} == {(k, "mine", k) for k in range(300)}
+
+
+def test_distance_from_a_language(spark):
+    """Against the formula of the Jensen-Shannon distance, written out on plain lists."""
+    def expected(counts, reference):
+        shares = [n / max(sum(counts), 1) for n in counts]
+        parts = [x * np.log2(2 * x / (p + q)) for p, q in zip(shares, reference) for x in (p, q) if x > 0]
+        return np.sqrt(max(sum(parts) / 2, 0))
+
+    rng = random.Random(1)
+    rows = [([rng.choice([0, 1, 5, 90]) for _ in range(6)], [0.5, 0.25, 0.125, 0.125, 0.0, 0.0]) for _ in range(50)] + [([0] * 6, [1.0] + [0.0] * 5)]
+    frame = spark.createDataFrame(rows, "counts array<long>, reference array<double>")
+    found = frame.select("counts", "reference", quality_rules.divergence(frame.counts, frame.reference).alias("d")).collect()
+    assert all(abs(row.d - expected(row.counts, row.reference)) < 1e-9 for row in found)
+
+
 def test_decontamination_finds_edited_items_alone(spark):
     rng = random.Random(2)
     items = [(k, _prose(rng, 30)) for k in range(20)] + [(20, "too short"), (21, None), (None, "x")]
