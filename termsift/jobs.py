@@ -304,7 +304,7 @@ def read_term_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feature_selection_stability(spark: SparkSession, d: str) -> DataFrame:
-    from termsift.plans.training import feature_selection_stability as stability
+    from termsift.plans.many_selections import feature_selection_stability as stability
     return stability(training_docs(spark, d))
 
 
@@ -365,18 +365,8 @@ def domain_top_terms(spark: SparkSession, d: str, k: int = 50) -> DataFrame:
 
 def domain_feature_selection(spark: SparkSession, d: str, k: int = 50) -> DataFrame:
     """Per topic, the k terms that best separate its posts from the other topics."""
-    docs = _marked_docs(spark, d)
-    parts = []
-    for g in (1, 2, 3):
-        labelled = docs.select(F.lit(None).cast("bigint").alias("doc_id"),
-                               F.when(F.col("domain") == g, "p").otherwise("n").alias("label"),
-                               "terms")
-        sel = SEL.select_features(labelled, SEL.DEFAULT_K1, k, "tf")
-        parts.append(sel.stage2.select(F.lit(g).cast("int").alias("domain"), "rank", "term", "score"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from termsift.plans.many_selections import features_by_group
+    return features_by_group(_marked_docs(spark, d), "domain", SEL.DEFAULT_K1, k)
 
 
 # ------------------------------------------------------------------ ingest
