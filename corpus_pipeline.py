@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage reads what the one before it stored, so a run can be taken up again at any
-stage. ``documents.parquet`` and ``benchmark.parquet`` lie in the tables' folder.
+Each stage reads what the one before it stored, and a run that is given a folder goes on
+after the last stage finished there. ``documents.parquet`` and ``benchmark.parquet`` lie in the tables' folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +58,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each stored before the next begins."""
+def _stored(spark: SparkSession, record: str) -> str | None:
+    """Path of the whole result of a stage, or None if it hasn't finished."""
+    try:
+        found = spark.read.schema("path string").parquet(record).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and found["path"]
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents, each stored before the next begins.
+
+    With the ``folder`` of a run that was stopped, the stages it finished are read and
+    not run again. Without one, all of them run and are stored under the checkpoint folder.
+    """
+    folder = folder or scratch_path(spark, "pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        place = f"{folder}/{name.replace(' ', '-')}"
+        path = _stored(spark, f"{place}-finished")
+        if path is None:
+            path = f"{place}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{place}-finished")
         docs = spark.read.parquet(path)
     return docs
