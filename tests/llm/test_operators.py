@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, on small rows with odd ones among them."""
 
+import base64
 import hashlib
 import random
 import zlib
@@ -260,6 +261,15 @@ def test_packing_cuts_powers_of_two(docs, rows, token_ids):
     assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in pieces) == expected
 
 
+def test_packing_loses_no_id(spark, rows, token_ids):
+    frame = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {k: b"" for k in range(len(rows))}
+    for piece in sorted(packing.pack(frame).collect(), key=lambda p: (p.doc_id, p.start)):
+        assert piece.start == len(found[piece.doc_id]) // 4
+        found[piece.doc_id] += bytes(piece.ids)
+    assert found == {k: ids.tobytes() for k, ids in enumerate(token_ids)}
+
+
 def test_token_files_return_every_id(docs, rows, token_ids):
     found = sorted(token_files.token_file_round_trip(docs).collect(), key=lambda row: row.start)
     assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter(
@@ -280,6 +290,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(index.where("page_id = 7")).count() == 1
 
 
+def test_archives_tell_size_and_digest_of_payloads(spark):
+    pages = [(1, "<p>é</p>"), (2, "<p>é</p>"), (3, None), (4, "x" * 3000), (5, "")]
+    frame = spark.createDataFrame([(k, "http://a.example/", html) for k, html in pages], "page_id long, url string, html string")
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.archive_round_trip(frame).collect()}
+    payloads = {k: (html or "").encode() for k, html in pages}
+    assert found == {k: (len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for k, p in payloads.items()}
+
+
 def test_additive_model_learns_an_interaction():
     values = np.random.default_rng(0).random((4000, 3))
     labels = ((values[:, 0] > 0.5) ^ (values[:, 1] > 0.5)).astype(float)
@@ -294,6 +312,27 @@ def test_quality_scores_cover_odd_rows(docs, rows, spark):
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
 
 
+def test_quality_of_held_out_texts_is_learned_from_the_others(spark):
+    """Made-up texts: labelled good when they are prose, bad when signs and repeated words fill them."""
+    rng = random.Random(6)
+    good = {k: rng.random() < 0.5 for k in range(600)}
+    texts = [(k, _prose(rng, 80) + "." if fine else " ".join(rng.choice(["$$$", "BUY", "now", "#1"]) for _ in range(80)), "en", "s")
+             for k, fine in good.items()]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    held = {k for k in good if zlib.crc32(str(k).encode()) % 4 == 2}
+
+    def scores(labels):
+        labelled = spark.createDataFrame([(k, int(fine), 0) for k, fine in labels.items()], "doc_id long, quality int, toxic int")
+        return {r.doc_id: r for r in quality_model.quality_scores(frame, labelled).collect()}
+
+    found = scores(good)
+    assert {k for k, r in found.items() if r.held_out} == held
+    assert all(r.predicted == int(r.score >= 0.7) for r in found.values())
+    assert sum(found[k].predicted == good[k] for k in held) > 0.95 * len(held)
+    turned = scores({k: fine != (k in held) for k, fine in good.items()})
+    assert all(abs(turned[k].score - r.score) < 1e-9 for k, r in found.items())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (simhash.document_groups, suffix_dedup.substring_report, line_dedup.deduplicated_lines, chunk_dedup.passage_report,
