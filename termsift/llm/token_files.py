@@ -78,6 +78,50 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
+def document_places(files: DataFrame) -> DataFrame:
+    """``(doc_id, file, frame, start, n_tokens)`` of every document, from directories and seek tables alone.
+
+    Written as Parquet beside the files, it lets later sessions find single documents.
+    """
+
+    def places(batches):
+        for batch in batches:
+            for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                reader = FrameReader(name)
+                documents = np.frombuffer(reader.frame(len(reader) - 1), "<i8")
+                reader.close()
+                sizes = reader.entries[:-1, 1] // 4
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(documents, mask=documents == np.iinfo(np.int64).min), pa.repeat(name, len(documents)),
+                    pa.array(np.arange(len(documents))), pa.array(start + np.cumsum(sizes) - sizes), pa.array(sizes)],
+                    ["doc_id", "file", "frame", "start", "n_tokens"])
+
+    return files.select("file", "first_token").mapInArrow(places, "doc_id long, file string, frame long, start long, n_tokens long")
+
+
+def read_documents(places: DataFrame) -> DataFrame:
+    """``(doc_id, start, ids)`` of the documents in rows of :func:`document_places`; no other frame is unpacked."""
+
+    def read(batches):
+        reader = opened = None
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                part, found = batch.slice(low, 500), []
+                for name, frame in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
+                    if name != opened:
+                        if reader:
+                            reader.close()
+                        reader, opened = FrameReader(name), name
+                    found.append(reader.frame(frame))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.binary())], ["doc_id", "start", "ids"])
+        if reader:
+            reader.close()
+
+    # Ranges of places also divide a file that most of the wanted documents lie in.
+    return (places.select("doc_id", "start", "file", "frame").repartitionByRange("file", "frame").sortWithinPartitions("file", "frame")
+            .mapInArrow(read, "doc_id long, start long, ids binary"))
+
+
 def token_file_round_trip(docs: DataFrame, path: str | None = None, tokenizer: str | None = None) -> DataFrame:
     """Write the documents' ids, read the files back and give each document's place, length and checksum."""
     files = write_token_files(docs, path or scratch_path(docs.sparkSession, "tokens"), tokenizer)

@@ -279,6 +279,19 @@ def test_token_files_return_every_id(docs, rows, token_ids):
     assert known == sorted(known)
 
 
+def test_single_documents_are_read_from_token_files(docs, spark, tmp_path):
+    files = token_files.write_token_files(docs, f"{tmp_path.as_uri()}/tokens")
+    token_files.document_places(files).write.parquet(f"{tmp_path}/places")
+    places = spark.read.parquet(f"{tmp_path}/places")
+    every = Counter((r.doc_id, r.start, bytes(r.ids)) for r in token_files.read_token_files(files).collect())
+    assert Counter((r.doc_id, r.start, bytes(r.ids)) for r in token_files.read_documents(places).collect()) == every
+    assert Counter((r.doc_id, r.start, 4 * r.n_tokens) for r in places.collect()) == Counter(
+        {(i, start, len(ids)): n for (i, start, ids), n in every.items()})
+    some = token_files.read_documents(places.where("doc_id in (10, 17) or doc_id is null")).collect()
+    assert Counter((r.doc_id, r.start, bytes(r.ids)) for r in some) == Counter({k: n for k, n in every.items() if k[0] in (10, 17, None)})
+    assert token_files.read_documents(places.where("doc_id = -5")).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (5, None, "<p>é</p>"), (5, "u", "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "u", "<p>é</p>"), (7, "u", "x" * 9000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
