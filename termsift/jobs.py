@@ -517,6 +517,12 @@ def outbreak_hotspots(spark: SparkSession, d: str) -> DataFrame:
     return hotspots(merged_posts(spark, d), _naive_bayes(spark, d))
 
 
+def outbreak_incidents(spark: SparkSession, d: str) -> DataFrame:
+    """Local outbreaks, each once: hot places joined over neighbouring areas and days, with their leading term."""
+    from termsift.plans.monitor import outbreak_incidents as incidents
+    return incidents(merged_posts(spark, d), _naive_bayes(spark, d))
+
+
 def approx_distinct_terms_per_day(spark: SparkSession, d: str) -> DataFrame:
     from termsift.plans.monitor import approx_distinct_terms_per_day as est
     return est(merged_posts(spark, d))
@@ -578,3 +584,33 @@ def morphological_tokenize(spark: SparkSession, d: str) -> DataFrame:
     cleaned = ops.clean_text(_train_corpus(spark, d)).select("doc_id", "clean")
     return morphemes(cleaned, table(spark, d, "morpheme_dictionary"), table(spark, d, "connection_costs"),
                      table(spark, d, "tagger_lexicon")).select("doc_id", "morphemes")
+
+
+def _accepted_texts(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted rows of dumps and crawler lines, without term lists."""
+    dumps = P.accepted_dump_posts(table(spark, d, "dump_lines")).withColumn("file_name", F.concat(F.lit("dump/"), "file_name"))
+    tweets = P.accepted_json_posts(table(spark, d, "tweet_json_lines")).withColumn("file_name", F.concat(F.lit("json/"), "file_name"))
+    return dumps.unionByName(tweets)
+
+
+def propose_dictionary_nouns(spark: SparkSession, d: str) -> DataFrame:
+    """Nouns of the loaded posts that the morpheme dictionary lacks, found by the particles after them."""
+    from termsift.plans.dictionary import propose_nouns
+    from termsift.plans.ingest import merge_by_post
+    posts = merge_by_post(_accepted_texts(spark, d).withColumn("document", F.lit(None).cast("string")))
+    return propose_nouns(posts, table(spark, d, "morpheme_dictionary"))
+
+
+def retag_posts(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Store the posts with the terms of the morpheme dictionary, add the proposed nouns to it, and renew the lists.
+
+    Returns the posts whose term list changed in the table at ``target`` (a new one if not given), before and after.
+    """
+    from termsift.plans import dictionary as D
+    from termsift.plans import ingest as IN
+    known, links = table(spark, d, "morpheme_dictionary"), table(spark, d, "connection_costs")
+    stopwords = L.word_list_values(table(spark, d, "word_lists"), L.STOPWORD_LIST)
+    target = target or scratch_path(spark, "posts_retagged")
+    stored = IN.upsert_posts(spark, D.with_morpheme_terms(_accepted_texts(spark, d), known, links, stopwords), target)
+    nouns = reliable_checkpoint(D.propose_nouns(stored, known))
+    return D.retag_posts(spark, target, D.with_nouns(known, nouns), links, stopwords)

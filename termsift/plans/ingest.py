@@ -291,3 +291,21 @@ def upsert_posts(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame
     new.unpersist()
     files.unpersist()
     return current_posts(spark, target)
+
+
+def replace_documents(spark: SparkSession, changed: DataFrame, target: str) -> None:
+    """Give posts of the merged table at ``target`` new term lists: rows (tweetid, createdAt, document).
+
+    ``createdAt`` is the day under which the table holds the post.  Only those days are written again, and
+    they become current together when the ledger names them.  Everything else about the posts stays.
+    """
+    days = reliable_checkpoint(changed.select("createdAt").distinct())
+    if days.isEmpty():
+        return
+    fresh = changed.select("tweetid", F.col("document").alias("_new"))
+    rows = current_posts(spark, target, days).join(fresh, "tweetid", "left")
+    batch_id = uuid.uuid4().hex
+    by_day(rows.withColumn("document", F.coalesce("_new", "document")).drop("_new")) \
+        .write.partitionBy("createdAt").parquet(f"{target}/days/batch_id={batch_id}")
+    days.withColumn("batch_id", F.lit(batch_id)).write.parquet(f"{_days_path(target)}/batch={batch_id}")
+    commit_batch(spark.createDataFrame([(f"term lists of {batch_id}",)], "file_name string"), target, batch_id)

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from termsift.functions import text as T
 from termsift.operators import scoring as S
 from termsift.operators.classify import NaiveBayesModel, classify
+from termsift.operators.components import connected_components
+from termsift.operators.matrix import PRESENT, with_present_terms
+from termsift.session import is_bounded, reliable_checkpoint
 
 APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 100_000
+# Grid cells of a day that are sent to every task.
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 def post_terms(posts: DataFrame) -> DataFrame:
@@ -73,6 +78,13 @@ def _log_likelihood(c: Column, n: Column) -> Column:
     return part(c) + part(n - c)
 
 
+def _located(posts: DataFrame, cells_per_degree: int) -> DataFrame:
+    """(day, cell_y, cell_x, terms) of the posts with valid coordinates."""
+    placed = posts.where("latitude between -90 and 90 and longitude between -180 and 180")
+    cell_y, cell_x = (F.floor(F.col(c) * cells_per_degree).cast("int") for c in ("latitude", "longitude"))
+    return post_terms(placed).select(F.col("createdAt").alias("day"), cell_y.alias("cell_y"), cell_x.alias("cell_x"), "terms")
+
+
 def outbreak_hotspots(posts: DataFrame, model: NaiveBayesModel, cells_per_degree: int = 4) -> DataFrame:
     """(day, cell_y, cell_x, n_posts, n_relevant, score) of every grid cell with posts on a day.
 
@@ -82,10 +94,8 @@ def outbreak_hotspots(posts: DataFrame, model: NaiveBayesModel, cells_per_degree
     coordinates are left out; undated posts form a day of their own.  Posts are
     counted by cell first, so only cells are shuffled again.
     """
-    placed = posts.where("latitude between -90 and 90 and longitude between -180 and 180")
-    scored = classify(post_terms(placed), model)
-    grid = [F.floor(F.col(c) * cells_per_degree).cast("int") for c in ("latitude", "longitude")]
-    cells = scored.groupBy(F.col("createdAt").alias("day"), grid[0].alias("y"), grid[1].alias("x")).agg(
+    scored = classify(_located(posts, cells_per_degree), model)
+    cells = scored.groupBy("day", F.col("cell_y").alias("y"), F.col("cell_x").alias("x")).agg(
         F.count("*").alias("n"), F.count_if(F.col("predicted") == "p").alias("c"))
     day = Window.partitionBy("day")
     totals = cells.withColumns({"all_n": F.sum("n").over(day), "all_c": F.sum("c").over(day)})
@@ -100,6 +110,50 @@ def outbreak_hotspots(posts: DataFrame, model: NaiveBayesModel, cells_per_degree
     return around.where("has_posts").select("day", "cell_y", "cell_x", "n_posts", "n_relevant", score.alias("score"))
 
 
+def _linked_cells(hot: DataFrame) -> DataFrame:
+    """(day, cell_y, cell_x, incident) of hot cells; linked ones share the least cell of their incident."""
+    steps = [(t, y, x) for t in (0, 1) for y in (-1, 0, 1) for x in (-1, 0, 1) if (t, y, x) > (0, 0, 0)]
+    cell = F.struct("day", "cell_y", "cell_x")
+    near = F.array(*[F.struct(F.date_add("day", t).alias("day"), (F.col("cell_y") + y).alias("cell_y"),
+                              (F.col("cell_x") + x).alias("cell_x")) for t, y, x in steps])
+    pairs = hot.select(cell.alias("a"), F.explode(near).alias("b"))
+    links = pairs.select("a", "b.*").join(hot, ["day", "cell_y", "cell_x"], "left_semi").select("a", cell.alias("b"))
+    groups = connected_components(links).select("node.*", "component")
+    return hot.join(groups, ["day", "cell_y", "cell_x"], "left").select(
+        "day", "cell_y", "cell_x", F.coalesce("component", cell).alias("incident"))
+
+
+def outbreak_incidents(posts: DataFrame, model: NaiveBayesModel, least_score: float = 2.0,
+                       cells_per_degree: int = 4) -> DataFrame:
+    """(first_day, cell_y, cell_x, last_day, n_hot, n_posts, n_relevant, top_term) of every local outbreak.
+
+    Hot cells are those that :func:`outbreak_hotspots` scores ``least_score`` or more on a known day.  Cells that
+    touch in place and lie at most a day apart belong to one incident, also through others.  An incident is named by
+    its least cell on its first day, and counts the posts located in its own cells.  ``top_term``
+    is the model term that most of its relevant posts contain, the least one of equals, or null if there is none.
+    """
+    scored = outbreak_hotspots(posts, model, cells_per_degree)
+    hot = reliable_checkpoint(scored.where(F.col("day").isNotNull() & (F.col("score") >= least_score)).select("day", "cell_y", "cell_x"))
+    cells = reliable_checkpoint(_linked_cells(hot))
+    courses = cells.groupBy("incident").agg(F.max("day").alias("last_day"), F.count("*").alias("n_hot"))
+    inside = _located(posts, cells_per_degree).join(
+        F.broadcast(cells) if is_bounded(cells, MAX_BROADCAST_CELLS) else cells, ["day", "cell_y", "cell_x"])
+    judged = with_present_terms(classify(inside, model), model.vocab)
+    # One entry per post without a term counts the posts; those with a term count the relevant posts that hold it.
+    relevant = F.col("predicted") == "p"
+    held = F.when(relevant, F.col(PRESENT)).otherwise(F.array().cast("array<string>"))
+    entries = judged.select("incident", relevant.alias("relevant"), F.explode(
+        F.concat(F.array(F.lit(None).cast("string")), held)).alias("term"))
+    counts = entries.groupBy("incident", "term").agg(F.count("*").alias("n"), F.count_if("relevant").alias("c"))
+    whole = F.col("term").isNull()
+    found = counts.groupBy("incident").agg(
+        F.max(F.when(whole, F.col("n"))).alias("n_posts"), F.max(F.when(whole, F.col("c"))).alias("n_relevant"),
+        F.min(F.when(~whole, F.struct((-F.col("n")).alias("n"), "term"))).alias("top"))
+    return courses.join(found, "incident").select(
+        F.col("incident.day").alias("first_day"), "incident.cell_y", "incident.cell_x", "last_day", "n_hot",
+        "n_posts", "n_relevant", F.col("top.term").alias("top_term"))
+
+
 def duplicate_post_report(rows: DataFrame) -> DataFrame:
     """(tweetid, n_rows, n_files, n_texts) for posts accepted more than once."""
     report = rows.groupBy("tweetid").agg(

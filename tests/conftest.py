@@ -8,7 +8,7 @@ import pytest
 from termsift.session import local_session
 
 TABLES = ("corpus_lines", "dump_lines", "tweet_json_lines", "marked_posts", "stored_terms",
-          "word_lists", "tagger_lexicon", "vocab_lines")
+          "word_lists", "tagger_lexicon", "vocab_lines", "morpheme_dictionary")
 
 
 def data_dir(scale: str) -> str:
