@@ -85,7 +85,9 @@ def retag_posts(spark: SparkSession, target: str, dictionary: DataFrame, connect
     """
     stored = IN.current_posts(spark, target).select("tweetid", "createdAt", "text", "document")
     tagged = with_morpheme_terms(stored, dictionary, connections, stopwords, out="after")
-    changed = reliable_checkpoint(tagged.where(~F.col("document").eqNullSafe(F.col("after"))).select(
-        "tweetid", "createdAt", F.col("document").alias("before"), "after"))
+    # A plain filter would be pushed below the tagging and cut every text again for each of its terms.
+    change = F.when(~F.col("document").eqNullSafe(F.col("after")), F.struct(F.col("document").alias("before"), "after"))
+    changed = reliable_checkpoint(
+        T.explode_values(tagged, F.array(change), "change", "tweetid", "createdAt").select("tweetid", "createdAt", "change.*"))
     IN.replace_documents(spark, changed.select("tweetid", "createdAt", F.col("after").alias("document")), target)
     return changed.select("tweetid", "before", "after")
