@@ -11,16 +11,30 @@ from termsift.session import is_bounded, reliable_checkpoint
 
 #: Shorter lines go for exact copies only, since one word is too large a part of them.
 LEAST_WORDS = 5
+#: Scripts that don't set words apart, and the characters a line of them needs to have near copies.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+LEAST_CHARACTERS = 10
 #: Lines with a possible partner, as pairs of hash and place, that are sent to all tasks; more are joined by a shuffle.
 BROADCAST_LINES = 500_000
 
 
+def _spaced() -> Column:
+    """A line's words with single spaces between them; its characters, if its script sets no words apart."""
+    line = F.col("line")
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for blank in ("  ", "\t", "\x0b", "\f", "\r"):
+        uneven = uneven | line.contains(blank)
+    even = F.when(uneven, F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))).otherwise(line)
+    whole = ~line.contains(" ") & (F.length("line") >= LEAST_CHARACTERS) & line.rlike(UNSPACED)
+    return F.when(whole, F.trim(F.regexp_replace(line, r"([^\x20\x09-\x0D])[\x20\x09-\x0D]*", "$1 "))).otherwise(even)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, line_no, line, n)`` of all lines that aren't blank, with their number of words."""
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    """``(doc_id, text_hash, line_no, line, spaced, n)`` of all lines that aren't blank, with their words and how many they are."""
+    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "), F.lit("")))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
-            .where(F.col("line").rlike(WORD)).withColumn("n", spaces + 1))
+            .where(F.col("line").rlike(WORD)).withColumn("spaced", _spaced()).withColumn("n", spaces + 1))
 
 
 def _half_keys() -> Column:
@@ -29,7 +43,7 @@ def _half_keys() -> Column:
     An edit in the first half of the shorter line leaves its second half as it is, and
     the other way round; a line may be the shorter one or the one with a word more.
     """
-    part = lambda words: F.call_function("substring_index", F.col("line"), F.lit(" "), words.cast("int"))
+    part = lambda words: F.call_function("substring_index", F.col("spaced"), F.lit(" "), words.cast("int"))
     keys = []
     for least in (F.col("n"), F.col("n") - 1):
         half = F.floor(least / 2)
@@ -58,8 +72,9 @@ def _one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places ``(doc_id, text_hash, line_no)`` of lines that an earlier line equals or nearly equals.
 
-    Blank lines stay. Words stand between single spaces. Lines of five or more are near if
-    one word inserted, deleted or replaced turns one into the other. Every line emits the hash of each variant with
+    Blank lines stay. Lines of five or more words are near if one word inserted, deleted or
+    replaced turns one into the other, whatever white space stands between the words. In scripts
+    without spaces, characters take the place of words in lines of ten or more. Every line emits the hash of each variant with
     one word left out: lines that share a variant from the same place differ by a
     replaced word, and a variant that is itself a line differs by an inserted one. The
     word-by-word check of the pairs follows. All members of a variant's group are near
@@ -82,11 +97,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     likely = reliable_checkpoint(found.join(keyed.join(shared, "key").select("h").distinct(), "h").select("h", "first"))
     if is_bounded(likely, BROADCAST_LINES):
         likely = F.broadcast(likely)
-    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    codes = F.transform(F.split("spaced", " "), lambda word: F.xxhash64(word))
     words = reliable_checkpoint(
-        lines.where(F.col("n") >= LEAST_WORDS).select(F.xxhash64("line").alias("h"), place.alias("first"), "line").join(likely, ["h", "first"])
-        .groupBy("h", "first").agg(F.first("line").alias("line"))
-        .select("h", "first", F.split("line", " ").alias("words"), F.xxhash64(codes).alias("whole"), let(codes, _variants).alias("variants")))
+        lines.where(F.col("n") >= LEAST_WORDS).select(F.xxhash64("line").alias("h"), place.alias("first"), "spaced").join(likely, ["h", "first"])
+        .groupBy("h", "first").agg(F.first("spaced").alias("spaced"))
+        .select("h", "first", F.split("spaced", " ").alias("words"), F.xxhash64(codes).alias("whole"), let(codes, _variants).alias("variants")))
     variants = words.select("h", "first", F.posexplode("variants").alias("i", "variant"))
     earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "h")).alias("earlier"), F.count("*").alias("lines"))
                 .where("lines > 1").select("variant", "i", "earlier"))

@@ -135,7 +135,7 @@ def test_line_dedup_matches_all_pairs(docs, rows, spark):
              "two three four five six", "six five four three two one", "short line", "short line", "", "one  two three four five"]
     frame = spark.createDataFrame([(k, line + "\ncommon", "x") for k, line in enumerate(lines)] + [(None, None, "x")], "doc_id long, text string, line string")
     found = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(frame).collect()}
-    gone = {1, 2, 3, 4, 7}
+    gone = {1, 2, 3, 4, 7, 9}
     assert found == {None: None, 0: lines[0] + "\ncommon"} | {k: "" if k in gone else line for k, line in enumerate(lines) if k}
     cleaned = line_dedup.deduplicated_lines(docs)
     assert cleaned.count() == len(rows)
