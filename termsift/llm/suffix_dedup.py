@@ -18,6 +18,8 @@ LENGTH = 100
 ANCHOR = 16
 #: Segments of one shard key that a task sorts together; more are compared by digest.
 SHARD_SEGMENTS = 12_000
+#: Stands for a null id, which comes before all others.
+_FIRST = -1 << 63
 _PIECE = 1 << 23
 _RANDOM = np.random.default_rng(0).integers(0, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -127,7 +129,7 @@ def _compare(batches, limit: int):
         table = table.filter(pa.array(~large))
         if not table.num_rows:
             continue
-        doc_ids, hashes = (table[name].fill_null(np.iinfo(np.int64).min).to_numpy() for name in ("doc_id", "text_hash"))
+        doc_ids, hashes = (table[name].to_numpy() for name in ("doc_id", "text_hash"))
         starts, contents = table["start"].to_numpy(), table["content"].to_pylist()
         order = np.lexsort((starts, hashes, doc_ids))
         ranks = np.empty(len(order), np.int64)
@@ -155,11 +157,12 @@ def _compare(batches, limit: int):
 
 
 def _report(batches):
-    """What is left of each text without its ranges, as bytes."""
+    """What is left of each text without its ranges, as bytes; a range packs start and end."""
     for batch in batches:
         rows = []
-        for text, ranges in zip(binaries(batch.column(1)), batch.column(2).to_pylist()):
-            spans = np.array(sorted((r["start"], r["end"]) for r in ranges or []), np.int64).reshape(-1, 2)
+        for text, ranges in zip(binaries(batch.column(1)), batch.column(2)):
+            packed = np.sort(ranges.values.to_numpy()) if ranges.is_valid else np.empty(0, np.int64)
+            spans = np.stack([packed >> 32, packed & 0xFFFFFFFF], axis=1)
             if len(spans):
                 reach = np.maximum.accumulate(spans[:, 1])
                 new = np.flatnonzero(np.r_[True, spans[1:, 0] > reach[:-1]])
@@ -185,16 +188,17 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     others, those whose key has different segments are cut from the texts, and a suffix
     array with its common prefixes compares them, a few thousand at a time. A key with more segments than a task may hold has
     its strings compared by digest, which spreads them over the cluster.
+
+    The comparison runs whenever the result is used; store a result that is needed more than once.
     """
-    ids = F.col("doc_id").cast("long").alias("doc_id")
+    given = F.col("doc_id").cast("long")
+    ids = F.coalesce(given, F.lit(_FIRST)).alias("doc_id")
     # Only documents that share an id need their hashes to be told apart; zeros cost next to nothing in a shuffle.
     unique = docs.groupBy(ids).count().where("count > 1").isEmpty()
+    document = ["doc_id"] if unique else ["doc_id", "text_hash"]
+    # Both joins below take all of these columns by the same keys, in one query, so that Spark shuffles the texts once.
     texts = docs.select(ids, (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("text_hash"),
-                        F.col("text").cast("string").alias("text"))
-
-    def joined(found: DataFrame, how: str) -> DataFrame:
-        other = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-        return texts.join(other, texts.doc_id.eqNullSafe(other.found_id) & (texts.text_hash == other.found_hash), how)
+                        F.col("text").cast("string").alias("text"), given.alias("given_id"))
 
     at = F.struct("doc_id", "text_hash", "at")
     of_key = Window.partitionBy("key")
@@ -203,24 +207,24 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
         .withColumns({"mixed": F.min("digest").over(of_key) < F.max("digest").over(of_key),
                       "copy": F.min(at).over(Window.partitionBy("key", "digest")) < at})
         .where("mixed or copy").select("key", "doc_id", "text_hash", "at", "copy"))
-    segments = (shared.where("not copy").groupBy("doc_id", "text_hash")
-                .agg(F.collect_set(F.struct("key", "at")).alias("segments")))
+    segments = shared.where("not copy").groupBy(document).agg(F.collect_set(F.struct("key", "at")).alias("segments"))
     start = F.shiftright("at", 7)
     copies = shared.where("copy").select(
         "doc_id", "text_hash", start.alias("start"), (start + F.col("at").bitwiseAND(127) + LENGTH).alias("end"))
-    columns = "key long, doc_id long, text_hash long, start long, content binary"
     limit = SHARD_SEGMENTS
-    found = reliable_checkpoint(
-        joined(segments, "inner").select("doc_id", "text_hash", "text", "segments").mapInArrow(_cut, columns)
-        .repartition("key").sortWithinPartitions("key")
+    found = (
+        texts.join(segments, document).select("doc_id", "text_hash", "text", "segments", "given_id")
+        .mapInArrow(_cut, "key long, doc_id long, text_hash long, start long, content binary")
+        .repartition("key").sortWithinPartitions("key", "doc_id", "text_hash", "start")
         .mapInArrow(lambda batches: _compare(batches, limit), "doc_id long, text_hash long, start long, end long, digest long"))
     place = F.struct("doc_id", "text_hash", "start")
-    later = (found.where("digest is not null").withColumn("first", F.min(place).over(Window.partitionBy("digest")))
-             .where(F.col("first") < place))
-    ranges = (found.where("digest is null").select("doc_id", "text_hash", "start", "end")
-              .union(later.select("doc_id", "text_hash", "start", "end")).union(copies)
-              .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-    return joined(ranges, "left").select("doc_id", "text", "ranges").mapInArrow(
+    # Ranges without a digest are settled; they pass through the same window, each by itself, so that nothing is compared twice.
+    settled = F.col("digest").isNull()
+    equal = Window.partitionBy(F.coalesce("digest", F.xxhash64("doc_id", "text_hash", "start")), settled)
+    later = found.withColumn("first", F.min(place).over(equal)).where(settled | (F.col("first") < place))
+    ranges = (later.select("doc_id", "text_hash", "start", "end").union(copies)
+              .groupBy(document).agg(F.collect_set(F.shiftleft("start", 32).bitwiseOR(F.col("end"))).alias("ranges")))
+    return texts.join(ranges, document, "left").select("given_id", "text", "ranges").mapInArrow(
         _report, "doc_id long, kept binary, n_bytes long, n_spans long")
 
 

@@ -120,6 +120,22 @@ def test_repeated_substrings_match_every_window(docs, rows, monkeypatch, segment
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_repeated_substrings_shuffle_the_texts_once(spark, rows, capsys, repeated):
+    table = spark.createDataFrame([row for row in rows if repeated or row[0] not in (None, 10)], "doc_id long, text string")
+    report = suffix_dedup.substring_report(table)
+    report.collect()
+    report.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_null_ids_stay_apart_from_the_smallest_id(spark):
+    text = "".join(random.Random(5).choices("abcdefgh", k=150))
+    table = spark.createDataFrame([(-1 << 63, text + "x"), (None, text), (7, text)], "doc_id long, text string")
+    found = {row.doc_id: row.n_removed for row in suffix_dedup.substring_report(table).collect()}
+    assert found.keys() == {None, -1 << 63, 7} and sorted(found.values()) == [0, 150, 150] and found[7] == 150
+
+
 def test_every_part_of_a_divided_group_is_compared():
     rng = random.Random(2)
     contents = [rng.randbytes(101) for _ in range(9)]
