@@ -2,6 +2,9 @@
 
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 from termsift.llm import line_dedup
 
@@ -43,3 +46,37 @@ def test_every_near_copy_goes(spark):
     gone = {k for k, line in enumerate(lines) if units[k] and any(lines[j] == line or _near(units[j], units[k]) for j in range(k))}
     assert {r["doc_id"] * 5 + r["line_no"] for r in found.collect()} == gone
     assert 100 < len(gone) < 400
+
+
+_MEASURED = """
+import json, random, sys
+from pathlib import Path
+from pyspark.sql import SparkSession
+from termsift.llm import line_dedup
+
+folder = Path(sys.argv[1])
+spark = SparkSession.builder.config(map={
+    "spark.master": "local[2]", "spark.ui.enabled": "false", "spark.driver.host": "127.0.0.1", "spark.sql.shuffle.partitions": "4",
+    "spark.checkpoint.dir": f"file://{folder}/shared", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/events",
+    "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}).getOrCreate()
+rng = random.Random(4)
+lines = [[f"{rng.randrange(10**6):x}" for _ in range(40)] for _ in range(6000)]
+for k in range(0, 6000, 3):
+    lines[k + 1] = [*lines[k][:30], "new", *lines[k][31:]]
+texts = ["\\n".join(" ".join(line) for line in lines[k:k + 3]) for k in range(0, 6000, 3)]
+spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/docs")
+found = line_dedup.repeated_lines(spark.read.parquet(f"{folder}/docs")).count()
+spark.stop()
+events = [json.loads(line) for log in (folder / "events").iterdir() if log.suffix != ".crc" for line in log.open()]
+shuffled = sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for e in events if e["Event"] == "SparkListenerTaskEnd")
+print(found, shuffled / sum(map(len, texts)))
+"""
+
+
+def test_near_copies_are_found_without_shuffling_many_times_the_text(tmp_path):
+    """Two of three made-up lines are near copies of each other, so most lines emit their variants."""
+    (tmp_path / "events").mkdir()
+    run = subprocess.run([sys.executable, "-c", _MEASURED, str(tmp_path)], cwd=Path(__file__).parents[2], capture_output=True, text=True, check=True)
+    found, ratio = run.stdout.split()[-2:]
+    assert int(found) == 2000
+    assert float(ratio) < 6
